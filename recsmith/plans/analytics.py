@@ -17,6 +17,7 @@ from recsmith.operators import genres as G
 from recsmith.operators import split as S
 from recsmith.operators.lookups import attach_movie_metadata as _attach
 from recsmith.operators.lookups import top_rated_per_user as _top_rated
+from recsmith.session import fresh_dir
 from recsmith.sources.lake import read_table
 
 
@@ -181,9 +182,16 @@ def eligible_coverage(spark: SparkSession, root: str) -> DataFrame:
     return D.eligible_coverage(_rec_lists(spark, root), B.eligible_movies(split_of(spark, root)))
 
 
-def ratings_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per failed check of the lake ratings."""
-    return D.ratings_validation(ratings_of(spark, root))
+def ratings_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rows per failed check of the lake ratings.
+
+    Rows failing a check go to ``<out>/quarantine`` with the check name; rows passing every
+    check go unchanged to ``<out>/clean``. The counts are taken from the written tables.
+    """
+    ratings = ratings_of(spark, root)
+    base = (out or fresh_dir(spark, "ratings-validation")).rstrip("/")
+    quarantine, clean = D.write_validated_ratings(ratings, f"{base}/quarantine", f"{base}/clean")
+    return D.ratings_validation(ratings, quarantine=quarantine, clean=clean)
 
 
 def movie_genres(spark: SparkSession, root: str) -> DataFrame:

@@ -107,7 +107,7 @@ def als_fit_recommend(spark: SparkSession, root: str) -> DataFrame:
     model = load_factor_model(spark, refit_path(spark, root))
     split = S.temporal_split(ratings_of(spark, root))
     pool = FX.materialize(FX.restrict_factors(model.movie_factors, B.eligible_movies(split)))
-    return FX.recommend(model.user_factors, pool, config.EXPORT_N).select(config.USER, "rank", config.MOVIE, "score")
+    return FX.recommend(model.user_factors, pool, config.EXPORT_N).select(config.USER, config.MOVIE, "rank", "score")
 
 
 def train_als_tuning(spark: SparkSession, root: str) -> DataFrame:
