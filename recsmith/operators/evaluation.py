@@ -102,18 +102,18 @@ def per_user_ranking_metrics(
     )
 
 
-def ranking_metrics(per_user: DataFrame, models: DataFrame | None = None) -> DataFrame:
-    """Unweighted means over users per model, rounded to 5 places; 0.0 for a model without users."""
-    agg = per_user.groupBy("model").agg(
+def _mean_metrics():
+    return (
         F.count(F.lit(1)).alias("n_users"),
         F.avg("precision").alias("_p"),
         F.avg("recall").alias("_r"),
         F.avg("ndcg").alias("_n"),
     )
-    if models is not None:
-        agg = models.join(agg, "model", "left")
+
+
+def _finish_means(agg: DataFrame, *keys: str) -> DataFrame:
     return agg.select(
-        "model",
+        *keys,
         F.coalesce(F.col("n_users"), F.lit(0).cast("long")).alias("n_users"),
         _round(F.coalesce(F.col("_p"), F.lit(0.0))).alias("precision_at_k"),
         _round(F.coalesce(F.col("_r"), F.lit(0.0))).alias("recall_at_k"),
@@ -121,6 +121,19 @@ def ranking_metrics(per_user: DataFrame, models: DataFrame | None = None) -> Dat
     )
 
 
+def overall_ranking_metrics(per_user: DataFrame) -> DataFrame:
+    """One row of unweighted means over all users of a single list source; 0.0 without users."""
+    return _finish_means(per_user.agg(*_mean_metrics()))
+
+
+def ranking_metrics(per_user: DataFrame, models: DataFrame | None = None) -> DataFrame:
+    """Unweighted means over users per model, rounded to 5 places; 0.0 for a model without users."""
+    agg = per_user.groupBy("model").agg(*_mean_metrics())
+    if models is not None:
+        agg = models.join(agg, "model", "left")
+    return _finish_means(agg, "model")
+
+
 def distinct_movie_count(rows: DataFrame):
     """Distinct movie ids of a table, as a scalar subquery."""
     return rows.agg(F.count_distinct(config.MOVIE)).scalar()

@@ -139,20 +139,40 @@ def cold_start_audit(test_rows: DataFrame, train_rows: DataFrame, model: FactorM
     )
 
 
+CALIBRATION_QUERIES = 512
+TARGET_RECALL = 0.95
+
+
+def _probed(units: DataFrame, centroid_units: DataFrame, probe: int, n_clusters: int) -> DataFrame:
+    """Queries with the ``probe`` nearest clusters (by cosine to the centroid) plus the zero group."""
+    probes = top_k_by_dot(
+        units, centroid_units, probe, query_out="id", candidate_out="cluster", n_candidates=n_clusters
+    ).groupBy("id").agg(F.collect_list("cluster").alias("groups"))
+    return units.join(probes, "id", "left").select(
+        "id", "features",
+        F.concat(F.coalesce(F.col("groups"), F.array().cast("array<bigint>")), F.array(F.lit(-1).cast("long"))).alias("groups"),
+    )
+
+
 def approx_similar_movies(
     pool_factors: DataFrame,
     k: int,
     n_clusters: int | None = None,
     n_probe: int | None = None,
     seed: int = config.ALS_SEED,
+    target_recall: float = TARGET_RECALL,
 ) -> DataFrame:
     """Approximate cosine neighbours through an inverted file of k-means clusters.
 
     Unit vectors are clustered with MLlib k-means under cosine distance (about ``sqrt(n)``
     clusters). Every movie is compared only with the members of its ``n_probe`` nearest
-    clusters, plus the zero vectors, which are kept in a group of their own. A movie whose
-    probed clusters hold too few other movies falls back to the exact blocked top-k, so every
-    movie gets ``min(k, n - 1)`` neighbours. Output as :func:`similar_movies`.
+    clusters, plus the zero vectors, which are kept in a group of their own.
+
+    Unless ``n_probe`` is given it is calibrated: a fixed set of up to 512 query movies
+    (chosen by id hash) gets exact neighbours, and the probe count doubles from
+    ``max(3, clusters / 8)`` until the probed lists of that set reach ``target_recall``.
+    A movie whose probed clusters hold too few other movies falls back to the exact blocked
+    top-k, so every movie gets ``min(k, n - 1)`` neighbours. Output as :func:`similar_movies`.
     """
     import math
 
@@ -166,34 +186,48 @@ def approx_similar_movies(
         return similar_movies(pool_factors, k)
     nonzero = units.where(F.col("norm") > 0.0)
     clusters = n_clusters or max(1, int(round(math.sqrt(n))))
-    probe = n_probe or min(clusters, max(3, int(math.ceil(clusters / 8))))
     model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", maxIter=20, featuresCol="_vec").fit(
         nonzero.select(array_to_vector("features").alias("_vec"))
     )
-    members = model.transform(nonzero.withColumn("_vec", array_to_vector("features"))).select(
-        "id", "features", F.col("prediction").cast("long").alias("group")
-    ).unionByName(
-        units.where(F.col("norm") == 0.0).select("id", "features", F.lit(-1).cast("long").alias("group"))
+    clusters = len(model.clusterCenters())
+    members = materialize(
+        model.transform(nonzero.withColumn("_vec", array_to_vector("features"))).select(
+            "id", "features", F.col("prediction").cast("long").alias("group")
+        ).unionByName(
+            units.where(F.col("norm") == 0.0).select("id", "features", F.lit(-1).cast("long").alias("group"))
+        )
     )
     centroid_rows = spark.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "id long, features array<double>"
     )
     centroid_units = normalize_factors(centroid_rows).select("id", F.col("unit").alias("features"))
-    probes = top_k_by_dot(
-        units, centroid_units, probe, query_out="id", candidate_out="cluster", n_queries=n, n_candidates=clusters
-    ).groupBy("id").agg(F.collect_list("cluster").alias("groups"))
-    queries = units.join(probes, "id", "left").select(
-        "id", "features",
-        F.concat(F.coalesce(F.col("groups"), F.array().cast("array<bigint>")), F.array(F.lit(-1).cast("long"))).alias("groups"),
-    )
-    approx = top_k_in_groups(
-        queries, members, k, query_out=config.MOVIE, candidate_out="similar_id", exclude_self=True
-    )
+    vectors = units.select("id", "features")
+
+    def search(queries: DataFrame, probe: int) -> DataFrame:
+        return top_k_in_groups(
+            _probed(queries, centroid_units, probe, clusters), members, k,
+            query_out=config.MOVIE, candidate_out="similar_id", exclude_self=True,
+        )
+
+    probe = n_probe or min(clusters, max(3, int(math.ceil(clusters / 8))))
+    if n_probe is None:
+        sample = materialize(vectors.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES))
+        truth = materialize(
+            top_k_by_dot(sample, vectors, k, query_out=config.MOVIE, candidate_out="similar_id",
+                         exclude_self=True, n_candidates=n).select(config.MOVIE, "similar_id")
+        )
+        n_truth = truth.count()
+        while probe < clusters and n_truth > 0:
+            found = search(sample, probe).join(truth, [config.MOVIE, "similar_id"], "left_semi").count()
+            if found >= target_recall * n_truth:
+                break
+            probe = min(clusters, probe * 2)
+    approx = materialize(search(vectors, probe))
     need = min(k, n - 1)
     complete = approx.groupBy(config.MOVIE).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= F.lit(need))
     short = units.join(complete.select(F.col(config.MOVIE).alias("id")), "id", "left_anti")
     exact = top_k_by_dot(
-        materialize(short.select("id", "features")), units.select("id", "features"), k,
+        materialize(short.select("id", "features")), vectors, k,
         query_out=config.MOVIE, candidate_out="similar_id", exclude_self=True, n_candidates=n,
     )
     kept = approx.join(complete.select(config.MOVIE), config.MOVIE, "left_semi")

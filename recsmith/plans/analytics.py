@@ -102,9 +102,7 @@ def popularity_baseline_eval(spark: SparkSession, root: str) -> DataFrame:
     truth = B.relevant_pairs(split)
     recs = B.popularity_recs(truth.select(config.USER).distinct(), B.popularity_top_n(split, config.EVAL_K))
     lists = recs.select(F.lit("popularity").alias("model"), config.USER, config.MOVIE, "rank", F.lit(None).cast("double").alias("score"))
-    per_user = E.per_user_ranking_metrics(lists, truth, config.EVAL_K)
-    models = lists.sparkSession.createDataFrame([("popularity",)], "model string")
-    return E.ranking_metrics(per_user, models).drop("model")
+    return E.overall_ranking_metrics(E.per_user_ranking_metrics(lists, truth, config.EVAL_K))
 
 
 def _rec_lists(spark: SparkSession, root: str) -> DataFrame:
