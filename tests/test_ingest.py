@@ -105,3 +105,29 @@ def test_catalog_ingest_row_count(spark, data_root, scratch_dir):
     lines = read_table(spark, os.path.join(data_root, "sf0.001"), "movie_lines")
     expected = lines.where((F.col("line") != "") & (F.col("line") != "movieId,title,genres")).count()
     assert CI.ingest_movies(lines, f"{scratch_dir}/movies").count() == expected
+
+
+def test_file_readers_agree_with_line_parsing(spark, scratch_dir):
+    # Made-up CSV files: a ratings drop with one dirty line and a catalog with quoted titles.
+    ratings = ["userId,movieId,rating,timestamp", "1,2,3.5,100", "1,3,NA,200", "2,2,5.0,300"]
+    movies = ["movieId,title,genres", '1,"Good, Bad and ""Ugly"" (1966)",Western', "2,Plain (2001),Drama|War"]
+    os.makedirs(f"{scratch_dir}/r")
+    os.makedirs(f"{scratch_dir}/m")
+    with open(f"{scratch_dir}/r/ratings.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(ratings) + "\n")
+    with open(f"{scratch_dir}/m/movies.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(movies) + "\n")
+
+    from_files = sorted((tuple(r) for r in CI.read_ratings_csv(spark, f"{scratch_dir}/r").collect()), key=_key)
+    from_lines = sorted(
+        (tuple(r) for r in CI.parse_rating_lines(CI.read_csv_lines(spark, f"{scratch_dir}/r")).collect()), key=_key
+    )
+    assert from_files == from_lines == sorted([(1, 2, 3.5, 100), (1, 3, None, 200), (2, 2, 5.0, 300)], key=_key)
+
+    titles = sorted(tuple(r) for r in CI.read_movies_csv(spark, f"{scratch_dir}/m").collect())
+    assert titles == [(1, 'Good, Bad and "Ugly" (1966)', "Western"), (2, "Plain (2001)", "Drama|War")]
+
+    inferred = CI.read_csv_inferred(spark, f"{scratch_dir}/r")
+    assert inferred.columns == ["userId", "movieId", "rating", "timestamp"]
+    assert dict(inferred.dtypes)["rating"] == "string" and inferred.count() == 3
+    assert CI.count_lines(spark, f"{scratch_dir}/r").first()["n_lines"] == 4

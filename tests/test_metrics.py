@@ -90,3 +90,15 @@ def test_rating_metrics(spark):
     empty = spark.createDataFrame([], "rating double, prediction double")
     row = E.rating_metrics(empty).first()
     assert row["n_rows"] == 0 and row["rmse"] is None and row["mae"] is None
+
+
+def test_nested_lists_flatten_to_ranked_rows(spark):
+    from recsmith.operators.evaluation import recs_flatten
+
+    nested = spark.createDataFrame(
+        [(1, [(10, 0.5), (11, 0.25)]), (2, []), (3, [(12, 1.0)])],
+        "user_id bigint, recommendations array<struct<movie_id: bigint, rating: float>>",
+    )
+    rows = sorted(tuple(r) for r in recs_flatten(nested).collect())
+    assert rows == [(1, 10, 1, 0.5), (1, 11, 2, 0.25), (3, 12, 1, 1.0)]
+    assert dict(recs_flatten(nested).dtypes) == {"user_id": "bigint", "movie_id": "bigint", "rank": "int", "score": "double"}
