@@ -26,9 +26,28 @@ def ratings_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_of(spark: SparkSession, root: str) -> DataFrame:
+    """The lazy temporal split, for jobs that read it once."""
     return S.temporal_split(ratings_of(spark, root))
 
 
+def stored_split(spark: SparkSession, root: str) -> DataFrame:
+    """The temporal split written once, partitioned by split, and read back.
+
+    Jobs that read the split in several branches (train rows for means and support, test
+    rows for truth and scoring) would otherwise plan the per-user window, a full shuffle of
+    the ratings, once per branch: the branches prune different columns, so their exchanges
+    are not reused. Written once under the checkpoint folder, the split also cuts lineage,
+    and each branch reads only the split partitions it filters on.
+    """
+    return write_split(S.temporal_split(ratings_of(spark, root)), fresh_dir(spark, "split"))
+
+
+def write_split(split: DataFrame, path: str) -> DataFrame:
+    """Write a labelled split partitioned by ``split`` and read it back under the same schema."""
+    split.write.mode("overwrite").partitionBy(config.SPLIT).parquet(path)
+    return split.sparkSession.read.schema(split.schema).parquet(path).select(*split.columns)
+
+
 def temporal_split(spark: SparkSession, root: str) -> DataFrame:
     """Every usable rating labelled train, val or test."""
     return split_of(spark, root)
@@ -71,25 +90,25 @@ def popularity_top_n(spark: SparkSession, root: str) -> DataFrame:
 
 def popularity_recs(spark: SparkSession, root: str) -> DataFrame:
     """The popularity top-10 for every evaluated user."""
-    split = split_of(spark, root)
+    split = stored_split(spark, root)
     return B.popularity_recs(B.evaluated_users(split), B.popularity_top_n(split, config.EVAL_K))
 
 
 def global_mean_predict(spark: SparkSession, root: str) -> DataFrame:
     """Mean train+val rating for every test row."""
-    split = split_of(spark, root)
+    split = stored_split(spark, root)
     return B.global_mean_predict(B.train_val_rows(split), S.split_select(split, "test"))
 
 
 def item_mean_predict(spark: SparkSession, root: str) -> DataFrame:
     """Movie mean (or global mean) for every test row."""
-    split = split_of(spark, root)
+    split = stored_split(spark, root)
     return B.item_mean_predict(B.train_val_rows(split), S.split_select(split, "test"))
 
 
 def baseline_rating_metrics(spark: SparkSession, root: str) -> DataFrame:
     """RMSE and MAE of the global-mean and item-mean baselines on test."""
-    split = split_of(spark, root)
+    split = stored_split(spark, root)
     train, test = B.train_val_rows(split), S.split_select(split, "test")
     g = E.rating_metrics(B.global_mean_predict(train, test)).select(F.lit("global_mean").alias("model"), "*")
     i = E.rating_metrics(B.item_mean_predict(train, test)).select(F.lit("item_mean").alias("model"), "*")
@@ -98,7 +117,7 @@ def baseline_rating_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def popularity_baseline_eval(spark: SparkSession, root: str) -> DataFrame:
     """Mean precision, recall and NDCG at 10 of the popularity lists."""
-    split = split_of(spark, root)
+    split = stored_split(spark, root)
     truth = B.relevant_pairs(split)
     recs = B.popularity_recs(truth.select(config.USER).distinct(), B.popularity_top_n(split, config.EVAL_K))
     lists = recs.select(F.lit("popularity").alias("model"), config.USER, config.MOVIE, "rank", F.lit(None).cast("double").alias("score"))
@@ -111,19 +130,19 @@ def _rec_lists(spark: SparkSession, root: str) -> DataFrame:
 
 def per_user_ranking_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Hits, precision, recall, DCG and NDCG at 10 of every stored list with truth."""
-    return E.per_user_ranking_metrics(_rec_lists(spark, root), B.relevant_pairs(split_of(spark, root)), config.EVAL_K)
+    return E.per_user_ranking_metrics(_rec_lists(spark, root), B.relevant_pairs(stored_split(spark, root)), config.EVAL_K)
 
 
 def ranking_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Mean ranking metrics per model of the stored lists."""
     lists = _rec_lists(spark, root)
-    per_user = E.per_user_ranking_metrics(lists, B.relevant_pairs(split_of(spark, root)), config.EVAL_K)
+    per_user = E.per_user_ranking_metrics(lists, B.relevant_pairs(stored_split(spark, root)), config.EVAL_K)
     return E.ranking_metrics(per_user, lists.select("model").distinct())
 
 
 def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of rated movies each model recommends to evaluated users in its top 10."""
-    split = split_of(spark, root)
+    split = stored_split(spark, root)
     size = E.distinct_movie_count(split)
     return E.catalog_coverage(_rec_lists(spark, root), B.evaluated_users(split), size, config.EVAL_K)
 
@@ -160,13 +179,13 @@ def approx_dataset_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def rec_support_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean and exact median training support of each model's recommended movies."""
-    split = split_of(spark, root)
+    split = stored_split(spark, root)
     return D.rec_support_profile(_rec_lists(spark, root), split, B.movie_support(split))
 
 
 def approx_rec_support_profile(spark: SparkSession, root: str) -> DataFrame:
     """Support profile with approximate medians (rank error at most 1/10000)."""
-    split = split_of(spark, root)
+    split = stored_split(spark, root)
     return D.rec_support_profile(_rec_lists(spark, root), split, B.movie_support(split), approx_accuracy=10000)
 
 
@@ -177,7 +196,7 @@ def lead_movie_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 def eligible_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of eligible movies appearing in any list of each model."""
-    return D.eligible_coverage(_rec_lists(spark, root), B.eligible_movies(split_of(spark, root)))
+    return D.eligible_coverage(_rec_lists(spark, root), B.eligible_movies(stored_split(spark, root)))
 
 
 def ratings_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from recsmith.operators import evaluation as E
 from recsmith.operators import factors as FX
 from recsmith.operators.lookups import attach_movie_metadata
 from recsmith.operators.split import split_select
-from recsmith.plans.analytics import split_of
+from recsmith.plans.analytics import split_of, stored_split
 from recsmith.session import fresh_dir
 from recsmith.sources.lake import read_table
 from recsmith.sources.model_store import load_factor_model, save_factor_model
@@ -42,7 +42,7 @@ def model_rmse(spark: SparkSession, root: str) -> DataFrame:
 
 def cold_start_audit(spark: SparkSession, root: str) -> DataFrame:
     """Test rows the saved model cannot score and the RMSE with the mean filled in."""
-    split = split_of(spark, root)
+    split = stored_split(spark, root)
     return FX.cold_start_audit(split_select(split, "test"), B.train_val_rows(split), saved_model(spark, root))
 
 
@@ -83,7 +83,7 @@ def recommend_user_subset(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend_eligible(spark: SparkSession, root: str) -> DataFrame:
     """Top 10 eligible movies for evaluated users with factors; filter before ranking."""
-    split = split_of(spark, root)
+    split = stored_split(spark, root)
     model = saved_model(spark, root)
     pool = FX.restrict_factors(model.movie_factors, B.eligible_movies(split))
     return FX.recommend_for_users(B.evaluated_users(split), model, config.EVAL_K, candidates=pool).select(

@@ -26,6 +26,7 @@ from recsmith.operators import evaluation as E
 from recsmith.operators import factors as FX
 from recsmith.operators import split as S
 from recsmith.operators.lookups import top_rated_per_user
+from recsmith.plans.analytics import write_split
 from recsmith.plans.training import run_training_stage
 from recsmith.session import fresh_dir
 from recsmith.sources import csv_ingest as CI
@@ -109,7 +110,7 @@ def model_comparison(split: DataFrame, model: FX.FactorModel, k: int = config.EV
 
 def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
     """Compare the saved model, filtered and unfiltered, with the three baselines on test."""
-    split = S.temporal_split(read_table(spark, root, "ratings"))
+    split = write_split(S.temporal_split(read_table(spark, root, "ratings")), fresh_dir(spark, "split"))
     model = FX.FactorModel(read_table(spark, root, "user_factors"), read_table(spark, root, "movie_factors"))
     table, short = model_comparison(split, model)
     reports = fresh_dir(spark, "evaluation")

@@ -18,7 +18,7 @@ from recsmith.operators import baselines as B
 from recsmith.operators import factors as FX
 from recsmith.operators import split as S
 from recsmith.operators import training as TR
-from recsmith.plans.analytics import ratings_of
+from recsmith.plans.analytics import ratings_of, write_split
 from recsmith.session import fresh_dir
 from recsmith.sources.lake import write_csv_report, write_parquet
 from recsmith.sources.model_store import load_factor_model, save_factor_model
@@ -33,9 +33,7 @@ def _key(spark: SparkSession, root: str, ranks: Sequence[int], regs: Sequence[fl
 
 def materialized_split(spark: SparkSession, ratings: DataFrame) -> DataFrame:
     """The temporal split written once (partitioned by split) and read back."""
-    path = fresh_dir(spark, "split")
-    S.temporal_split(ratings).write.mode("overwrite").partitionBy(config.SPLIT).parquet(path)
-    return spark.read.parquet(path)
+    return write_split(S.temporal_split(ratings), fresh_dir(spark, "split"))
 
 
 def tuning_log(
