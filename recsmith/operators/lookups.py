@@ -191,12 +191,14 @@ def answer_lookup_requests(
             F.lit(None).cast("int").alias("factor_rank"),
         )
 
+    # One scalar subquery for the whole stats row, so its aggregates run once.
+    stats_row = stats.select(F.struct("n_users", "n_movies", "factor_rank")).scalar()
     stats_rows = valid_requests(validated, "stats").select(
         "request_id", F.lit("stats").alias("endpoint"), F.lit(1).alias("position"),
         F.lit(None).cast("long").alias(config.MOVIE), F.lit(None).cast("double").alias("value"),
         F.lit(None).cast("string").alias("title"), F.lit(None).cast("string").alias("genres"),
-        stats.select("n_users").scalar().alias("n_users"), stats.select("n_movies").scalar().alias("n_movies"),
-        stats.select("factor_rank").scalar().alias("factor_rank"),
+        stats_row["n_users"].alias("n_users"), stats_row["n_movies"].alias("n_movies"),
+        stats_row["factor_rank"].alias("factor_rank"),
     )
     search_rows = search.select(
         "request_id", F.lit("search").alias("endpoint"), "position", config.MOVIE,

@@ -67,8 +67,12 @@ def serving_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def answer_lookup_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Answers to every valid request of the log in one table."""
-    validated = validated_requests(spark, root)
+    """Answers to every valid request of the log in one table.
+
+    The validated log feeds five branches, so it is checkpointed once instead of
+    deduplicating the raw log in each of them.
+    """
+    validated = FX.materialize(validated_requests(spark, root))
     movies = read_table(spark, root, "movies")
     rec_lists = read_table(spark, root, "rec_lists")
     return L.answer_lookup_requests(

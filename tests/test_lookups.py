@@ -93,3 +93,28 @@ def test_missing_catalog_rows_get_placeholders(spark):
     r = L.attach_movie_metadata(rows, movies).first()
     assert (r["title"], r["genres"]) == ("?", "")
     assert L.attach_movie_metadata(rows, movies).where(F.col("title").isNull()).count() == 0
+
+
+def test_batch_answers_equal_the_single_lookups(spark, data_root):
+    from recsmith.plans import serving
+
+    root = os.path.join(data_root, "sf0.001")
+    answers = serving.answer_lookup_requests(spark, root)
+    stats = serving.serving_stats(spark, root).first()
+    stats_rows = answers.where(F.col("endpoint") == "stats").collect()
+    valid = serving.validated_requests(spark, root)
+    n_stats = valid.where(F.col("valid") & (F.col("endpoint") == "stats")).count()
+    assert len(stats_rows) == n_stats
+    for row in stats_rows:
+        assert (row["n_users"], row["n_movies"], row["factor_rank"]) == (
+            stats["n_users"], stats["n_movies"], stats["factor_rank"]
+        )
+    expected = {
+        "recommendations": serving.user_recommendation_lookup(spark, root).count(),
+        "history": serving.user_history_lookup(spark, root).count(),
+        "similar": serving.similar_movie_lookup(spark, root).count(),
+        "search": serving.title_search(spark, root).count(),
+    }
+    got = {r["endpoint"]: r["n"] for r in answers.groupBy("endpoint").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for endpoint, n in expected.items():
+        assert got.get(endpoint, 0) == n
