@@ -87,6 +87,9 @@ def user_history_lookup(validated: DataFrame, history: DataFrame, movies: DataFr
     return attach_movie_metadata(rows, movies)
 
 
+SEARCH_SLICES = 64
+
+
 def _substrings(text, n: int):
     """All substrings of length n of a string column, in order (empty when shorter)."""
     length = F.length(text)
@@ -136,8 +139,15 @@ def title_matches(queries: DataFrame, movies: DataFrame, max_k: int = config.LOO
         .select("q", config.MOVIE)
     )
     hits = short_hits.unionByName(long_hits).join(titles.drop("_tl"), config.MOVIE, "inner")
-    order = Window.partitionBy("q").orderBy(F.asc("_len"), F.asc(config.MOVIE))
-    ranked = hits.withColumn("position", F.row_number().over(order).cast("int")).where(
+    # A one-letter query matches most of the catalog. Ranking first within (query, movie hash
+    # slice) keeps at most max_k rows per slice, so the final per-query window sees at most
+    # max_k * SEARCH_SLICES rows; the global first max_k are always among the slices' first.
+    order = [F.asc("_len"), F.asc(config.MOVIE)]
+    sliced = hits.withColumn("_slice", F.pmod(F.xxhash64(config.MOVIE), F.lit(SEARCH_SLICES)))
+    pre = sliced.withColumn(
+        "_pre", F.row_number().over(Window.partitionBy("q", "_slice").orderBy(*order))
+    ).where(F.col("_pre") <= F.lit(max_k))
+    ranked = pre.withColumn("position", F.row_number().over(Window.partitionBy("q").orderBy(*order)).cast("int")).where(
         F.col("position") <= F.lit(max_k)
     )
     return ranked.select("q", "position", config.MOVIE, "title", "genres")
