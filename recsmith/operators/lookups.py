@@ -139,11 +139,15 @@ def title_matches(queries: DataFrame, movies: DataFrame, max_k: int = config.LOO
         .select("q", config.MOVIE)
     )
     hits = short_hits.unionByName(long_hits).join(titles.drop("_tl"), config.MOVIE, "inner")
-    # A one-letter query matches most of the catalog. Ranking first within (query, movie hash
-    # slice) keeps at most max_k rows per slice, so the final per-query window sees at most
-    # max_k * SEARCH_SLICES rows; the global first max_k are always among the slices' first.
+    # A one-letter query matches most of the catalog. The hits are spread over (query, movie
+    # hash slice) and ranked there first, keeping at most max_k rows per slice, so the final
+    # per-query window sees at most max_k * SEARCH_SLICES rows; the global first max_k are
+    # always among the slices' first. The explicit repartition matters: the hits arrive
+    # partitioned by query, which would otherwise satisfy the slice window unchanged.
     order = [F.asc("_len"), F.asc(config.MOVIE)]
-    sliced = hits.withColumn("_slice", F.pmod(F.xxhash64(config.MOVIE), F.lit(SEARCH_SLICES)))
+    sliced = hits.withColumn("_slice", F.pmod(F.xxhash64(config.MOVIE), F.lit(SEARCH_SLICES))).repartition(
+        "q", "_slice"
+    )
     pre = sliced.withColumn(
         "_pre", F.row_number().over(Window.partitionBy("q", "_slice").orderBy(*order))
     ).where(F.col("_pre") <= F.lit(max_k))
