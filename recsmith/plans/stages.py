@@ -14,7 +14,6 @@ finished stage leaves a ``_SUCCESS`` marker and is skipped unless ``force`` is s
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +29,7 @@ from recsmith.plans.analytics import write_split
 from recsmith.plans.training import run_training_stage
 from recsmith.session import fresh_dir
 from recsmith.sources import csv_ingest as CI
-from recsmith.sources.lake import read_table, write_csv_report, write_parquet
+from recsmith.sources.lake import path_exists, read_table, write_csv_report, write_parquet
 from recsmith.sources.model_store import export_serving_tables, load_factor_model
 
 METRICS_COLUMNS = ("model", "rmse", "mae", "precision_at_k", "recall_at_k", "ndcg_at_k", "coverage")
@@ -138,8 +137,9 @@ def export_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["recommendations"])
 
 
-def _done(path: str) -> bool:
-    return "://" not in path and os.path.exists(os.path.join(path, "_SUCCESS"))
+def _done(spark: SparkSession, path: str) -> bool:
+    """A stage output is finished once its ``_SUCCESS`` marker exists, on any file system."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def run_stages(
@@ -154,25 +154,25 @@ def run_stages(
     """Ingest, split, tune, evaluate and export under ``out``; returns the metrics table."""
     base = out.rstrip("/")
     lake = f"{base}/lake"
-    if force or not _done(f"{lake}/ratings"):
+    if force or not _done(spark, f"{lake}/ratings"):
         CI.ingest_ratings(rating_lines, f"{lake}/ratings", f"{base}/reports/ingest_stats")
-    if force or not _done(f"{lake}/movies"):
+    if force or not _done(spark, f"{lake}/movies"):
         CI.ingest_movies(movie_lines, f"{lake}/movies")
     ratings = spark.read.parquet(f"{lake}/ratings")
     movies = spark.read.parquet(f"{lake}/movies")
-    if force or not _done(f"{lake}/split"):
+    if force or not _done(spark, f"{lake}/split"):
         S.temporal_split(ratings).write.mode("overwrite").partitionBy(config.SPLIT).parquet(f"{lake}/split")
     split = spark.read.parquet(f"{lake}/split")
-    if force or not _done(f"{base}/model/movie_factors"):
+    if force or not _done(spark, f"{base}/model/movie_factors"):
         run_training_stage(spark, split, ratings, base, ranks, reg_params)
     model = load_factor_model(spark, f"{base}/model")
-    if force or not _done(f"{base}/reports/metrics_table"):
+    if force or not _done(spark, f"{base}/reports/metrics_table"):
         table, short = model_comparison(split, model)
         write_parquet(table.coalesce(1), f"{base}/reports/metrics_table")
         metrics = spark.read.parquet(f"{base}/reports/metrics_table")
         write_csv_report(metrics, f"{base}/reports/metrics")
         write_csv_report(short, f"{base}/reports/short_lists")
-    if force or not _done(f"{base}/serving/item_factors"):
+    if force or not _done(spark, f"{base}/serving/item_factors"):
         export_tables(split, ratings, movies, model, f"{base}/serving")
     return spark.read.parquet(f"{base}/reports/metrics_table")
 

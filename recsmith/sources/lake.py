@@ -7,6 +7,7 @@ name the table; Catalyst prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +24,23 @@ TABLES = (
 )
 
 
-def table_path(root: str, name: str) -> str:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on the file system its scheme names (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
+def table_path(root: str, name: str, exists: Callable[[str], bool] = os.path.exists) -> str:
     """``<root>/<name>.parquet`` when it exists as such, else ``<root>/<name>``."""
     root = root.rstrip("/")
     candidate = f"{root}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return f"{root}/{name}"
+    return candidate if exists(candidate) else f"{root}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one lake table."""
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(root, name, lambda p: path_exists(spark, p)))
 
 
 def write_parquet(df: DataFrame, path: str, n_files: int | None = None) -> None:
