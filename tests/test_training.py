@@ -79,3 +79,9 @@ def test_refit_on_train_and_val_beats_item_mean_on_test(spark, split, scratch_di
     assert loaded.user_factors.count() == model.user_factors.count()
     scored = FX.als_predict(test, loaded)
     assert _rmse(scored) < _rmse(B.item_mean_predict(train_val, scored.select("user_id", "movie_id", "rating")))
+
+
+def test_block_count_follows_the_session(spark):
+    from recsmith.operators.training import default_num_blocks
+
+    assert default_num_blocks(spark) == max(10, spark.sparkContext.defaultParallelism)
