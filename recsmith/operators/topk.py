@@ -178,6 +178,7 @@ def top_k_in_groups(
     query_out: str = "query_id",
     candidate_out: str = "candidate_id",
     exclude_self: bool = False,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
     max_scores: int = DEFAULT_MAX_SCORES,
 ) -> DataFrame:
     """Top-k restricted to candidates sharing a group with the query.
@@ -185,21 +186,46 @@ def top_k_in_groups(
     Each query lists the groups it probes (``array<bigint>``) and each candidate belongs to one
     group. A query meets only the candidates of its groups, so the work is ``queries x probed
     group sizes`` instead of ``queries x candidates``. Output as :func:`top_k_by_dot`.
+
+    Groups can be very unequal (one cluster may hold a third of all candidates), so each
+    group gets its own tile grid: ``ceil(probing queries / block_rows)`` query blocks times
+    ``ceil(members / block_rows)`` candidate blocks. The per-group sizes form one row per
+    group, which is the bound that makes broadcasting them safe.
     """
     if k <= 0:
         raise ValueError("k must be positive")
-    q_tiles = queries.select(
+    q = queries.select(
         F.col(query_id).cast("long").alias("qid"), F.col(features).alias("qf"),
         F.explode(F.array_distinct(F.col(query_groups).cast("array<bigint>"))).alias("b"),
-    ).withColumn("a", F.lit(0).cast("long"))
-    c_tiles = candidates.select(
+    )
+    c = candidates.select(
         F.col(candidate_id).cast("long").alias("cid"), F.col(features).alias("cf"),
         F.col(candidate_group).cast("long").alias("b"),
-    ).withColumn("a", F.lit(0).cast("long"))
+    )
+    sizes = (
+        q.groupBy("b").agg(F.count(F.lit(1)).alias("_nq"))
+        .join(c.groupBy("b").agg(F.count(F.lit(1)).alias("_nc")), "b", "inner")
+        .select(
+            "b",
+            F.ceil(F.col("_nq") / F.lit(block_rows)).cast("long").alias("_qa"),
+            F.ceil(F.col("_nc") / F.lit(block_rows)).cast("long").alias("_cb"),
+        )
+    )
+    grid = F.broadcast(sizes)
+    q_tiles = q.join(grid, "b", "inner").select(
+        "qid", "qf", "b",
+        F.pmod(F.xxhash64("qid"), F.col("_qa")).alias("a"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_cb") - F.lit(1))).alias("s"),
+    )
+    c_tiles = c.join(grid, "b", "inner").select(
+        "cid", "cf", "b",
+        F.pmod(F.xxhash64("cid"), F.col("_cb")).alias("s"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_qa") - F.lit(1))).alias("a"),
+    )
     fn = _tile_function(k, exclude_self, max_scores)
     scored = (
-        q_tiles.groupBy("a", "b")
-        .cogroup(c_tiles.groupBy("a", "b"))
+        q_tiles.groupBy("a", "b", "s")
+        .cogroup(c_tiles.groupBy("a", "b", "s"))
         .applyInPandas(fn, schema="qid long, rank int, cid long, score double")
     )
     order = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("cid"))

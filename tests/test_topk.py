@@ -102,3 +102,33 @@ def test_restricted_candidates_equal_filtering_the_full_ranking(spark):
     for r in sorted(restricted, key=lambda r: (r["user_id"], r["rank"])):
         got.setdefault(r["user_id"], []).append(r["movie_id"])
     assert got == {u: m[:4] for u, m in want.items()}
+
+
+@pytest.mark.parametrize("block_rows", [4096, 5])
+def test_grouped_top_k_with_one_hot_group_matches_brute_force(spark, block_rows):
+    from recsmith.operators.topk import top_k_in_groups
+
+    rng = np.random.default_rng(11)
+    c = rng.normal(size=(50, 4)).astype(np.float32)
+    q = rng.normal(size=(30, 4)).astype(np.float32)
+    # Group 0 holds most candidates; every query probes it, some also probe group 1 or 2.
+    groups = [0] * 34 + [1] * 10 + [2] * 6
+    c_ids = list(range(1, 51))
+    q_ids = list(range(1, 31))
+    probes = [[0] if i % 3 == 0 else [0, 1] if i % 3 == 1 else [2, 0, 0] for i in range(30)]
+    cands = spark.createDataFrame(
+        [(i, [float(x) for x in v], g) for i, v, g in zip(c_ids, c, groups)], "id bigint, features array<float>, group bigint"
+    )
+    qs = spark.createDataFrame(
+        [(i, [float(x) for x in v], p) for i, v, p in zip(q_ids, q, probes)], "id bigint, features array<float>, groups array<bigint>"
+    )
+    got_df = top_k_in_groups(qs, cands, 6, exclude_self=True, block_rows=block_rows)
+    got = {}
+    for r in got_df.collect():
+        got.setdefault(r["query_id"], []).append((r["rank"], r["candidate_id"], r["score"]))
+    for qi, qv, p in zip(q_ids, q, probes):
+        allowed = [j for j, g in enumerate(groups) if g in p]
+        want = _brute([qi], [qv], [c_ids[j] for j in allowed], [c[j] for j in allowed], 6, exclude_self=True)[qi]
+        rows = sorted(got[qi])
+        assert [r[0] for r in rows] == list(range(1, len(want) + 1))
+        assert [(r[1], r[2]) for r in rows] == want
