@@ -204,8 +204,10 @@ def approx_similar_movies(
     vectors = units.select("id", "features")
 
     def search(queries: DataFrame, probe: int) -> DataFrame:
+        # The probe lists come from their own top-k job and feed both the group sizing and
+        # the tiles, so they are stored once.
         return top_k_in_groups(
-            _probed(queries, centroid_units, probe, clusters), members, k,
+            materialize(_probed(queries, centroid_units, probe, clusters)), members, k,
             query_out=config.MOVIE, candidate_out="similar_id", exclude_self=True,
         )
 
