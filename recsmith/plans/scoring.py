@@ -124,3 +124,55 @@ def factor_model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     save_factor_model(model, out)
     save_factor_model(model, out)
     return load_factor_model(spark, out).tagged()
+
+
+# Candidate support floors compared by the sweep: minimum train+val rows of a candidate movie.
+SUPPORT_FLOORS = (1, 5, 20, 50, 100)
+
+
+def support_threshold_sweep(spark: SparkSession, root: str, floors=SUPPORT_FLOORS) -> DataFrame:
+    """Top-10 quality of the saved model as the candidate support floor rises.
+
+    Movies estimated from a handful of ratings get extreme factor scores and crowd the lists;
+    filtering candidates by support trades that against concentration on popular movies. For
+    each floor, the users with relevant test movies get their top 10 among factored movies
+    with at least that many train+val rows (filtering before ranking). One row per floor:
+    ``min_support, n_candidates, n_users, precision_at_k, recall_at_k, ndcg_at_k, coverage``
+    (over rated movies) and ``lead_share``, the share of users whose list starts with the most
+    common first movie. The floor of 20 is the one evaluation and export use.
+    """
+    from recsmith.operators import diagnostics as D
+
+    split = stored_split(spark, root)
+    model = saved_model(spark, root)
+    support = FX.materialize(B.movie_support(split))
+    truth = B.relevant_pairs(split)
+    users = FX.materialize(truth.select(config.USER).distinct())
+    lists = None
+    for floor in floors:
+        pool = FX.restrict_factors(model.movie_factors, support.where(F.col("n_ratings") >= F.lit(floor)))
+        recs = FX.recommend_for_users(users, model, config.EVAL_K, candidates=pool).select(
+            F.lit(str(floor)).alias("model"), config.USER, config.MOVIE, "rank", "score"
+        )
+        lists = recs if lists is None else lists.unionByName(recs)
+    lists = FX.materialize(lists)
+    labels = spark.createDataFrame([(str(f), int(f)) for f in floors], "model string, min_support int")
+    factored = model.movie_factors.select(F.col("id").alias(config.MOVIE)).join(support, config.MOVIE, "inner")
+    counts = factored.agg(
+        *[F.count_if(F.col("n_ratings") >= F.lit(f)).alias(f"_c{i}") for i, f in enumerate(floors)]
+    ).select(F.explode(F.array(*[
+        F.struct(F.lit(str(f)).alias("model"), F.col(f"_c{i}").alias("n_candidates")) for i, f in enumerate(floors)
+    ])).alias("_r")).select("_r.*")
+    metrics = E.ranking_metrics(E.per_user_ranking_metrics(lists, truth, config.EVAL_K), labels.select("model"))
+    coverage = E.catalog_coverage(lists, users, E.distinct_movie_count(split), config.EVAL_K)
+    lead = D.lead_movie_concentration(lists).select("model", F.col("share").alias("lead_share"))
+    out = (
+        labels.join(counts, "model", "left")
+        .join(metrics, "model", "left")
+        .join(coverage.select("model", "coverage"), "model", "left")
+        .join(lead, "model", "left")
+    )
+    return out.select(
+        "min_support", F.coalesce("n_candidates", F.lit(0).cast("long")).alias("n_candidates"), "n_users",
+        "precision_at_k", "recall_at_k", "ndcg_at_k", "coverage", "lead_share",
+    ).orderBy("min_support")
