@@ -7,11 +7,12 @@ The row is ``train`` when the user has fewer than ``min_ratings`` rows or ``p <
 
 Skew. A plain window over ``user_id`` sends each user to a single task, which fails when one
 user holds a large share of all rows. Users with more than ``max_rows_per_task`` rows are
-therefore cut into equal-width time buckets; ranks are computed per ``(user, bucket)`` and
-shifted by the row counts of the user's earlier buckets. Rows with equal ``ts`` always share
-a bucket, so the result is exactly the single-window result. The table of such heavy users
-and of their bucket offsets has at most ``2 * rows / max_rows_per_task`` entries, which is
-the size bound that makes broadcasting it safe.
+therefore cut into buckets along ``(ts, movie_id)``; ranks are computed per ``(user, bucket)``
+and shifted by the row counts of the user's earlier buckets. The cut points are quantiles of a
+hashed sample of the user's own rows, so odd timestamps or one time repeated over many movies
+don't fill a single bucket. Rows with equal ``(ts, movie_id)`` always share a bucket, so the
+result is exactly the single-window result. The heavy users' cut points and bucket offsets have
+at most ``2 * rows / max_rows_per_task`` entries, which is what makes broadcasting them safe.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from recsmith import config
 
 DEFAULT_MAX_ROWS_PER_TASK = 4_000_000
+# Sampled rows per bucket of a heavy user, from which the cut points are taken.
+SAMPLE_PER_BUCKET = 200
 
 
 def usable_ratings(ratings: DataFrame) -> DataFrame:
@@ -35,35 +38,41 @@ def usable_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _rank_and_count(rows: DataFrame, max_rows_per_task: int) -> DataFrame:
-    """Add ``rank`` (rows strictly before, plus one) and ``n`` (rows of the user)."""
+def heavy_user_buckets(rows: DataFrame, max_rows_per_task: int) -> DataFrame:
+    """Add ``_bucket``, and for heavy users ``_n``, their row count (null for others)."""
     u, ts = config.USER, config.TS
-    per_user = rows.groupBy(u).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_ts_min"), F.max(ts).alias("_ts_max")
-    )
+    place = F.struct(F.col(ts).alias("ts"), F.col(config.MOVIE).alias("movie"))
     heavy = (
-        per_user.where(F.col("_n") > F.lit(max_rows_per_task))
-        .withColumn("_buckets", F.ceil(F.col("_n") / F.lit(max_rows_per_task)).cast("long"))
-        .withColumn(
-            "_width",
-            F.greatest(
-                F.lit(1).cast("long"),
-                F.ceil((F.col("_ts_max") - F.col("_ts_min") + F.lit(1)) / F.col("_buckets")).cast("long"),
-            ),
-        )
-        .select(u, "_n", "_ts_min", "_width", "_buckets")
+        rows.groupBy(u)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > F.lit(max_rows_per_task))
+        .withColumn("_buckets", F.ceil(F.col("_n") / F.lit(max_rows_per_task)).cast("int"))
+    )
+    sampled = F.pmod(F.xxhash64(ts, config.MOVIE), F.col("_n")) < F.col("_buckets") * F.lit(SAMPLE_PER_BUCKET)
+    cut = F.transform(
+        F.sequence(F.lit(1), F.col("_buckets") - 1),
+        lambda i: F.get("_sample", F.floor(i * F.size("_sample") / F.col("_buckets")).cast("int")),
     )
-    tagged = rows.join(F.broadcast(heavy), u, "left").withColumn(
+    cuts = (
+        rows.join(F.broadcast(heavy), u)
+        .where(sampled)
+        .groupBy(u, "_buckets")
+        .agg(F.sort_array(F.collect_list(place)).alias("_sample"))
+        .select(u, F.array_distinct(cut).alias("_cuts"))
+    )
+    heavy = heavy.join(cuts, u, "left").select(u, "_n", "_cuts")
+    return rows.join(F.broadcast(heavy), u, "left").withColumn(
         "_bucket",
-        F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
-            F.least(
-                F.floor((F.col(ts) - F.col("_ts_min")) / F.col("_width")).cast("long"),
-                F.col("_buckets") - F.lit(1),
-            )
-        ),
+        F.when(F.col("_n").isNull(), F.lit(0)).otherwise(F.size(F.filter("_cuts", lambda c: c <= place))),
     )
+
+
+def _rank_and_count(rows: DataFrame, max_rows_per_task: int) -> DataFrame:
+    """Add ``rank`` (rows strictly before, plus one) and ``n`` (rows of the user)."""
+    u, ts = config.USER, config.TS
+    tagged = heavy_user_buckets(rows, max_rows_per_task)
     offsets = (
-        tagged.where(F.col("_width").isNotNull())
+        tagged.where(F.col("_n").isNotNull())
         .groupBy(u, "_bucket")
         .agg(F.count(F.lit(1)).alias("_bucket_rows"))
         .withColumn(

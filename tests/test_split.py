@@ -57,6 +57,17 @@ def test_bucketed_path_for_heavy_users_equals_the_plain_window(spark, data_root)
     assert bucketed.exceptAll(plain).count() == 0
 
 
+def test_heavy_users_are_spread_evenly(spark):
+    # One user has an odd timestamp far from all others, another one a single time over many movies.
+    rows = [(1, i, 4.0, 1000 + i) for i in range(4000)] + [(1, 1, 4.0, 1_700_000_000_000)]
+    rows += [(2, i, 4.0, 5) for i in range(4000)]
+    ratings = spark.createDataFrame(rows, SCHEMA)
+    largest = S.heavy_user_buckets(ratings, 500).groupBy("user_id", "_bucket").count().agg(F.max("count")).first()[0]
+    assert largest < 1200
+    plain, bucketed = S.temporal_split(ratings), S.temporal_split(ratings, max_rows_per_task=500)
+    assert plain.exceptAll(bucketed).count() == 0 and bucketed.count() == len(rows)
+
+
 def test_result_does_not_depend_on_input_partitioning(spark, data_root):
     ratings = read_table(spark, os.path.join(data_root, "sf0.001"), "ratings")
     a = S.temporal_split(ratings)
