@@ -1,16 +1,15 @@
 """ALS jobs over a lake root: fit, tune, pick, refit and recommend.
 
-A tuning run over one ratings table is stored once per session: the trial log is a small
-table and the refitted model is written under the checkpoint folder, so later jobs of the
-same session (best parameters, refit, fresh recommendations) reuse them instead of refitting
-fifteen models.
+Every job works from the ratings as they are when it is called. ``ranks`` and ``reg_params``
+pin the grid. ``out`` is the folder for what a job publishes (reports, the model); a rerun
+replaces it. Without ``out`` a new folder under the checkpoint folder is used.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recsmith import config
@@ -23,55 +22,26 @@ from recsmith.session import fresh_dir
 from recsmith.sources.lake import write_csv_report, write_parquet
 from recsmith.sources.model_store import load_factor_model, save_factor_model
 
-_TUNING: dict[tuple, DataFrame] = {}
-_REFIT: dict[tuple, str] = {}
-
-
-def _key(spark: SparkSession, root: str, ranks: Sequence[int], regs: Sequence[float]) -> tuple:
-    return (spark.sparkContext.applicationId, root.rstrip("/"), tuple(ranks), tuple(float(r) for r in regs))
-
-
 def materialized_split(spark: SparkSession, ratings: DataFrame) -> DataFrame:
     """The temporal split written once (partitioned by split) and read back."""
     return write_split(S.temporal_split(ratings), fresh_dir(spark, "split"))
 
 
-def tuning_log(
-    spark: SparkSession,
-    root: str,
-    ranks: Sequence[int] = config.GRID_RANKS,
-    reg_params: Sequence[float] = config.GRID_REG_PARAMS,
-    report_dir: str | None = None,
-) -> DataFrame:
-    """The grid-search trial log (computed once per session and ratings root)."""
-    key = _key(spark, root, ranks, reg_params)
-    if key not in _TUNING:
-        split = materialized_split(spark, ratings_of(spark, root))
-        log = TR.als_grid_search(S.split_select(split, "train"), S.split_select(split, "val"), ranks, reg_params)
-        _TUNING[key] = log
-    log = _TUNING[key]
-    if report_dir is not None:
-        write_csv_report(log.orderBy("trial_no"), f"{report_dir.rstrip('/')}/tuning")
-    return log
-
-
-def refit_path(
-    spark: SparkSession,
-    root: str,
-    ranks: Sequence[int] = config.GRID_RANKS,
-    reg_params: Sequence[float] = config.GRID_REG_PARAMS,
-) -> str:
-    """Folder of the best trial refitted on train + val (fitted once per session)."""
-    key = _key(spark, root, ranks, reg_params)
-    if key not in _REFIT:
-        best = TR.best_params(tuning_log(spark, root, ranks, reg_params)).first()
-        split = materialized_split(spark, ratings_of(spark, root))
-        train_val = S.train_val_union(S.split_select(split, "train"), S.split_select(split, "val"))
-        model = TR.als_fit(train_val, int(best["rank"]), float(best["reg_param"]), int(best["max_iter"]))
-        path = fresh_dir(spark, "als-model")
-        save_factor_model(model, path)
-        _REFIT[key] = path
-    return _REFIT[key]
+def tune(
+    spark: SparkSession, root: str, ranks: Sequence[int], reg_params: Sequence[float], out: str
+) -> tuple[DataFrame, DataFrame]:
+    """The stored split and the trial log of a grid search, which is also reported under ``out``."""
+    split = materialized_split(spark, ratings_of(spark, root))
+    log = TR.als_grid_search(S.split_select(split, "train"), S.split_select(split, "val"), ranks, reg_params)
+    write_csv_report(log.orderBy("trial_no"), f"{out}/tuning")
+    return split, log
+
+
+def refit(split: DataFrame, log: DataFrame, path: str) -> None:
+    """Fit the best trial on train + val and save it under ``path``, replacing any earlier model."""
+    best = TR.best_params(log).first()
+    train_val = S.train_val_union(S.split_select(split, "train"), S.split_select(split, "val"))
+    save_factor_model(TR.als_fit(train_val, int(best["rank"]), float(best["reg_param"]), int(best["max_iter"])), path)
 
 
 def als_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -83,38 +53,89 @@ def als_fit(spark: SparkSession, root: str) -> DataFrame:
     return load_factor_model(spark, out).tagged()
 
 
-def als_grid_search(spark: SparkSession, root: str) -> DataFrame:
+def als_grid_search(
+    spark: SparkSession,
+    root: str,
+    ranks: Sequence[int] = config.GRID_RANKS,
+    reg_params: Sequence[float] = config.GRID_REG_PARAMS,
+    out: str | None = None,
+) -> DataFrame:
     """One row per trial of the rank x regParam grid, scored on validation."""
-    return tuning_log(spark, root, report_dir=fresh_dir(spark, "tuning-report"))
+    out = out or fresh_dir(spark, "tuning")
+    return tune(spark, root, ranks, reg_params, out)[1]
 
 
-def best_params(spark: SparkSession, root: str) -> DataFrame:
+def tuning_curves(
+    spark: SparkSession,
+    root: str,
+    ranks: Sequence[int] = config.GRID_RANKS,
+    reg_params: Sequence[float] = config.GRID_REG_PARAMS,
+    out: str | None = None,
+) -> DataFrame:
+    """Validation RMSE and fit time of every trial, with the best regParam of each rank marked."""
+    out = out or fresh_dir(spark, "tuning")
+    log = tune(spark, root, ranks, reg_params, out)[1]
+    order = Window.partitionBy("rank").orderBy(F.round("rmse", config.METRIC_DECIMALS).asc_nulls_last(), "reg_param")
+    return log.select("rank", "reg_param", "rmse", "fit_seconds", (F.row_number().over(order) == 1).alias("best_of_rank"))
+
+
+def best_params(
+    spark: SparkSession,
+    root: str,
+    ranks: Sequence[int] = config.GRID_RANKS,
+    reg_params: Sequence[float] = config.GRID_REG_PARAMS,
+    out: str | None = None,
+) -> DataFrame:
     """The winning trial with the count of users too sparse to split."""
-    best = TR.best_params(tuning_log(spark, root), S.excluded_user_count(ratings_of(spark, root)))
-    write_csv_report(best, fresh_dir(spark, "best-params-report"))
+    out = out or fresh_dir(spark, "tuning")
+    log = tune(spark, root, ranks, reg_params, out)[1]
+    best = TR.best_params(log, S.excluded_user_count(ratings_of(spark, root)))
+    write_csv_report(best, f"{out}/best_params")
     return best
 
 
-def als_refit_best(spark: SparkSession, root: str) -> DataFrame:
+def als_refit_best(
+    spark: SparkSession,
+    root: str,
+    ranks: Sequence[int] = config.GRID_RANKS,
+    reg_params: Sequence[float] = config.GRID_REG_PARAMS,
+    out: str | None = None,
+) -> DataFrame:
     """The best trial refitted on train + val, saved and read back, tagged by side."""
-    return load_factor_model(spark, refit_path(spark, root)).tagged()
+    out = out or fresh_dir(spark, "tuning")
+    refit(*tune(spark, root, ranks, reg_params, out), f"{out}/model")
+    return load_factor_model(spark, f"{out}/model").tagged()
 
 
-def als_fit_recommend(spark: SparkSession, root: str) -> DataFrame:
+def als_fit_recommend(
+    spark: SparkSession,
+    root: str,
+    ranks: Sequence[int] = config.GRID_RANKS,
+    reg_params: Sequence[float] = config.GRID_REG_PARAMS,
+    out: str | None = None,
+) -> DataFrame:
     """Top 20 eligible movies per user from the refitted model."""
-    model = load_factor_model(spark, refit_path(spark, root))
-    split = S.temporal_split(ratings_of(spark, root))
+    out = out or fresh_dir(spark, "tuning")
+    split, log = tune(spark, root, ranks, reg_params, out)
+    refit(split, log, f"{out}/model")
+    model = load_factor_model(spark, f"{out}/model")
     pool = FX.materialize(FX.restrict_factors(model.movie_factors, B.eligible_movies(split)))
     return FX.recommend(model.user_factors, pool, config.EXPORT_N).select(config.USER, config.MOVIE, "rank", "score")
 
 
-def train_als_tuning(spark: SparkSession, root: str) -> DataFrame:
+def train_als_tuning(
+    spark: SparkSession,
+    root: str,
+    ranks: Sequence[int] = config.GRID_RANKS,
+    reg_params: Sequence[float] = config.GRID_REG_PARAMS,
+    out: str | None = None,
+) -> DataFrame:
     """Tune, refit and save; returns the best-parameters row."""
-    reports = fresh_dir(spark, "tuning-reports")
-    log = tuning_log(spark, root, report_dir=reports)
+    out = out or fresh_dir(spark, "tuning")
+    split, log = tune(spark, root, ranks, reg_params, out)
     best = TR.best_params(log, S.excluded_user_count(ratings_of(spark, root)))
-    write_csv_report(best, f"{reports}/best_params")
-    refit_path(spark, root)
+    write_csv_report(best, f"{out}/best_params")
+    refit(split, log, f"{out}/model")
     return best
 
 

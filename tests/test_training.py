@@ -13,6 +13,7 @@ from recsmith.operators import evaluation as E
 from recsmith.operators import factors as FX
 from recsmith.operators import split as S
 from recsmith.operators import training as TR
+from recsmith.plans import training
 from recsmith.sources.lake import read_table
 from recsmith.sources.model_store import load_factor_model, save_factor_model
 
@@ -84,4 +85,26 @@ def test_refit_on_train_and_val_beats_item_mean_on_test(spark, split, scratch_di
 def test_block_count_follows_the_session(spark):
     from recsmith.operators.training import default_num_blocks
 
-    assert default_num_blocks(spark) == max(10, spark.sparkContext.defaultParallelism)
+    assert default_num_blocks(spark, 1000) == max(10, spark.sparkContext.defaultParallelism)
+    assert default_num_blocks(spark, 10**9) == 500
+
+
+def test_tuning_jobs_follow_the_ratings_and_replace_their_output(spark, data_root, scratch_dir):
+    ratings = read_table(spark, os.path.join(data_root, "sf0.001"), "ratings")
+    out = f"{scratch_dir}/out"
+    seen = []
+    for part in (ratings, ratings.where("rating >= 3")):
+        part.write.mode("overwrite").parquet(f"{scratch_dir}/lake/ratings")
+        best = training.train_als_tuning(spark, f"{scratch_dir}/lake", ranks=[2], reg_params=[0.1, 0.5], out=out).collect()
+        assert len(best) == 1 and best[0]["rank"] == 2
+        seen.append((best[0]["rmse"], load_factor_model(spark, f"{out}/model").user_factors.count()))
+    assert seen[0][0] != seen[1][0] and seen[0][1] > seen[1][1]
+
+
+def test_tuning_curves_mark_one_trial_per_rank(spark, data_root):
+    rows = training.tuning_curves(spark, os.path.join(data_root, "sf0.001"), ranks=[2, 3], reg_params=[0.1, 0.5]).collect()
+    assert len(rows) == 4
+    for rank in (2, 3):
+        trials = [r for r in rows if r["rank"] == rank]
+        best = min(trials, key=lambda r: (round(r["rmse"], 5), r["reg_param"]))
+        assert [r["reg_param"] for r in trials if r["best_of_rank"]] == [best["reg_param"]]
