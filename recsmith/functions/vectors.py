@@ -26,8 +26,3 @@ def unit_vector(v: Column, norm: Column) -> Column:
     """``v / norm`` element-wise as doubles; a zero vector stays all zeros."""
     safe = F.when(norm == 0.0, F.lit(1.0)).otherwise(norm)
     return F.transform(v, lambda x: x.cast("double") / safe)
-
-
-def vector_size(v: Column) -> Column:
-    """Number of elements, 0 for a NULL array."""
-    return F.coalesce(F.size(v), F.lit(0))

@@ -98,7 +98,8 @@ def global_mean_predict(train_rows: DataFrame, target: DataFrame) -> DataFrame:
 
 def item_mean_predict(train_rows: DataFrame, target: DataFrame) -> DataFrame:
     """Predict the movie's mean training rating, or the global mean for an unseen movie."""
-    means = train_rows.groupBy(config.MOVIE).agg(F.avg(config.RATING).alias("_item_mean"))
+    # Shuffled once more, so that the adaptive skew join can split a movie with very many target rows.
+    means = train_rows.groupBy(config.MOVIE).agg(F.avg(config.RATING).alias("_item_mean")).repartition(config.MOVIE)
     return target.join(means, config.MOVIE, "left").select(
         config.USER,
         config.MOVIE,

@@ -139,8 +139,8 @@ def cold_start_audit(test_rows: DataFrame, train_rows: DataFrame, model: FactorM
     )
 
 
-CALIBRATION_QUERIES = 512
-TARGET_RECALL = 0.95
+# Share of the clusters that a movie is compared with, unless the caller gives a number.
+PROBE_SHARE = 0.5
 
 
 def _probed(units: DataFrame, centroid_units: DataFrame, probe: int, n_clusters: int) -> DataFrame:
@@ -160,7 +160,6 @@ def approx_similar_movies(
     n_clusters: int | None = None,
     n_probe: int | None = None,
     seed: int = config.ALS_SEED,
-    target_recall: float = TARGET_RECALL,
 ) -> DataFrame:
     """Approximate cosine neighbours through an inverted file of k-means clusters.
 
@@ -168,9 +167,7 @@ def approx_similar_movies(
     clusters). Every movie is compared only with the members of its ``n_probe`` nearest
     clusters, plus the zero vectors, which are kept in a group of their own.
 
-    Unless ``n_probe`` is given it is calibrated: a fixed set of up to 512 query movies
-    (chosen by id hash) gets exact neighbours, and the probe count doubles from
-    ``max(3, clusters / 8)`` until the probed lists of that set reach ``target_recall``.
+    Without ``n_probe``, ``PROBE_SHARE`` of the clusters are probed; fewer are faster and find less.
     A movie whose probed clusters hold too few other movies falls back to the exact blocked
     top-k, so every movie gets ``min(k, n - 1)`` neighbours. Output as :func:`similar_movies`.
     """
@@ -211,19 +208,7 @@ def approx_similar_movies(
             query_out=config.MOVIE, candidate_out="similar_id", exclude_self=True,
         )
 
-    probe = n_probe or min(clusters, max(3, int(math.ceil(clusters / 8))))
-    if n_probe is None:
-        sample = materialize(vectors.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES))
-        truth = materialize(
-            top_k_by_dot(sample, vectors, k, query_out=config.MOVIE, candidate_out="similar_id",
-                         exclude_self=True, n_candidates=n).select(config.MOVIE, "similar_id")
-        )
-        n_truth = truth.count()
-        while probe < clusters and n_truth > 0:
-            found = search(sample, probe).join(truth, [config.MOVIE, "similar_id"], "left_semi").count()
-            if found >= target_recall * n_truth:
-                break
-            probe = min(clusters, probe * 2)
+    probe = min(clusters, n_probe or math.ceil(PROBE_SHARE * clusters))
     approx = materialize(search(vectors, probe))
     need = min(k, n - 1)
     complete = approx.groupBy(config.MOVIE).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= F.lit(need))

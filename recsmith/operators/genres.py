@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recsmith import config
-from recsmith.functions.text import genre_elements
+from recsmith.functions.text import genre_elements, trim_white_space
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def movie_genres(movies: DataFrame) -> DataFrame:
     exploded = movies.where(F.col("genres").isNotNull()).select(
         config.MOVIE, F.posexplode(genre_elements(F.col("genres"))).alias("_pos", "_raw")
     )
-    cleaned = exploded.select(config.MOVIE, F.trim(F.col("_raw")).alias("genre"), (F.col("_pos") + 1).alias("_pos"))
+    cleaned = exploded.select(config.MOVIE, trim_white_space(F.col("_raw")).alias("genre"), (F.col("_pos") + 1).alias("_pos"))
     kept = cleaned.where((F.col("genre") != "") & (F.col("genre") != config.NO_GENRES))
     return kept.groupBy(config.MOVIE, "genre").agg(F.min("_pos").cast("int").alias("position"))
 

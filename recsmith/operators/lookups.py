@@ -3,8 +3,9 @@
 The serving layer answers one request at a time; here every logged request is answered in
 one distributed pass. Requests join precomputed, bounded per-key tables (stored lists,
 20-row histories, top-50 similar movies, top-50 search matches per distinct query) on their
-key, and each request keeps its first ``k_used`` rows. Hot keys (a movie named by many
-requests) are handled by the adaptive skew join, since the request side is the large one.
+key, and each request keeps its first ``k_used`` rows. Hot keys (a user or movie named by many
+requests) are handled by the adaptive skew join. It only splits joins whose sides are both
+shuffled for it, so stored lists that come out of a window are repartitioned first.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def user_recommendation_lookup(validated: DataFrame, rec_lists: DataFrame, movie
     """Each request's first ``k_used`` stored rows by rank, with metadata and scores to 4 places."""
     reqs = valid_requests(validated, "recommendations").select("request_id", config.USER, "k_used")
     stored = list_entries(rec_lists.where(F.col("model") == model), keys=(config.USER,))
-    joined = reqs.join(stored, config.USER, "inner").where(F.col("position") <= F.col("k_used"))
+    joined = reqs.join(stored.repartition(config.USER), config.USER, "inner").where(F.col("position") <= F.col("k_used"))
     rows = joined.select(
         "request_id", config.USER, "rank", config.MOVIE,
         F.round(F.col("score"), config.SCORE_DECIMALS).alias("score"),
@@ -82,7 +83,7 @@ def user_recommendation_lookup(validated: DataFrame, rec_lists: DataFrame, movie
 def user_history_lookup(validated: DataFrame, history: DataFrame, movies: DataFrame) -> DataFrame:
     """Each request's first ``min(k_used, 20)`` history rows, with metadata."""
     reqs = valid_requests(validated, "history").select("request_id", config.USER, "k_used")
-    joined = reqs.join(history, config.USER, "inner").where(F.col("position") <= F.col("k_used"))
+    joined = reqs.join(history.repartition(config.USER), config.USER, "inner").where(F.col("position") <= F.col("k_used"))
     rows = joined.select("request_id", config.USER, "position", config.MOVIE, config.RATING)
     return attach_movie_metadata(rows, movies)
 

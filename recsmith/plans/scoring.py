@@ -118,12 +118,12 @@ def approx_similar_movies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def factor_model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    """Save the model twice over the same folder and read it back."""
+    """Save the model twice over the same folder and read it back in a session of its own."""
     model = saved_model(spark, root)
     out = fresh_dir(spark, "model-roundtrip")
     save_factor_model(model, out)
     save_factor_model(model, out)
-    return load_factor_model(spark, out).tagged()
+    return load_factor_model(spark.newSession(), out).tagged()
 
 
 # Candidate support floors compared by the sweep: minimum train+val rows of a candidate movie.

@@ -8,8 +8,8 @@ Layout under ``out``::
     reports/                         ingest, tuning, best-parameter and metrics CSVs
     serving/                         recommendations, catalog, history, item factors
 
-Every stage reads only what earlier stages stored, so any stage can be rerun on its own; a
-finished stage leaves a ``_SUCCESS`` marker and is skipped unless ``force`` is set.
+Every stage reads only what earlier stages stored. A finished stage leaves a ``_SUCCESS`` marker
+and is skipped, unless ``force`` is set or an earlier stage ran again.
 """
 
 from __future__ import annotations
@@ -80,8 +80,9 @@ def model_comparison(split: DataFrame, model: FX.FactorModel, k: int = config.EV
     lists = as_lists(unfiltered, "als_unfiltered").unionByName(as_lists(filtered, "als")).unionByName(
         as_lists(popular, "popularity")
     )
-    per_user = E.per_user_ranking_metrics(lists, truth, k)
-    ranking = E.ranking_metrics(per_user)
+    lists = FX.materialize(lists)
+    names = split.sparkSession.createDataFrame([("als_unfiltered",), ("als",), ("popularity",)], "model string")
+    ranking = E.ranking_metrics(E.per_user_ranking_metrics(lists, truth, k), names)
     cover = E.catalog_coverage(lists, users, catalog_size, k).select("model", "coverage")
     ranked = ranking.join(cover, "model", "left").select(
         "model", "precision_at_k", "recall_at_k", "ndcg_at_k", "coverage"
@@ -107,12 +108,15 @@ def model_comparison(split: DataFrame, model: FX.FactorModel, k: int = config.EV
     return table.select(*METRICS_COLUMNS), short
 
 
-def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
-    """Compare the saved model, filtered and unfiltered, with the three baselines on test."""
+def evaluate_models(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Compare the saved model, filtered and unfiltered, with the three baselines on test.
+
+    The metrics and short-list reports go to ``out``, replacing earlier ones.
+    """
     split = write_split(S.temporal_split(read_table(spark, root, "ratings")), fresh_dir(spark, "split"))
     model = FX.FactorModel(read_table(spark, root, "user_factors"), read_table(spark, root, "movie_factors"))
     table, short = model_comparison(split, model)
-    reports = fresh_dir(spark, "evaluation")
+    reports = out or fresh_dir(spark, "evaluation")
     result = spark.createDataFrame(table.collect(), table.schema)
     write_csv_report(result, f"{reports}/metrics")
     write_csv_report(short, f"{reports}/short_lists")
@@ -128,11 +132,14 @@ def export_tables(split: DataFrame, ratings: DataFrame, movies: DataFrame, model
     return export_serving_tables(recs, movies, history, pool, out)
 
 
-def export_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """Export the saved model's top 20 eligible movies per user and publish the serving tables."""
+def export_recommendations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the saved model's top 20 eligible movies per user and publish the serving tables.
+
+    They go to ``out``, replacing earlier ones.
+    """
     ratings = read_table(spark, root, "ratings")
     model = FX.FactorModel(read_table(spark, root, "user_factors"), read_table(spark, root, "movie_factors"))
-    out = fresh_dir(spark, "export")
+    out = out or fresh_dir(spark, "export")
     paths = export_tables(S.temporal_split(ratings), ratings, read_table(spark, root, "movies"), model, out)
     return spark.read.parquet(paths["recommendations"])
 
@@ -154,32 +161,39 @@ def run_stages(
     """Ingest, split, tune, evaluate and export under ``out``; returns the metrics table."""
     base = out.rstrip("/")
     lake = f"{base}/lake"
-    if force or not _done(spark, f"{lake}/ratings"):
+    stale = force
+
+    def due(output: str) -> bool:
+        nonlocal stale
+        stale = stale or not _done(spark, output)
+        return stale
+
+    if due(f"{lake}/ratings"):
         CI.ingest_ratings(rating_lines, f"{lake}/ratings", f"{base}/reports/ingest_stats")
-    if force or not _done(spark, f"{lake}/movies"):
+    if due(f"{lake}/movies"):
         CI.ingest_movies(movie_lines, f"{lake}/movies")
     ratings = spark.read.parquet(f"{lake}/ratings")
     movies = spark.read.parquet(f"{lake}/movies")
-    if force or not _done(spark, f"{lake}/split"):
+    if due(f"{lake}/split"):
         S.temporal_split(ratings).write.mode("overwrite").partitionBy(config.SPLIT).parquet(f"{lake}/split")
     split = spark.read.parquet(f"{lake}/split")
-    if force or not _done(spark, f"{base}/model/movie_factors"):
+    if due(f"{base}/model/movie_factors"):
         run_training_stage(spark, split, ratings, base, ranks, reg_params)
     model = load_factor_model(spark, f"{base}/model")
-    if force or not _done(spark, f"{base}/reports/metrics_table"):
+    if due(f"{base}/reports/metrics_table"):
         table, short = model_comparison(split, model)
         write_parquet(table.coalesce(1), f"{base}/reports/metrics_table")
         metrics = spark.read.parquet(f"{base}/reports/metrics_table")
         write_csv_report(metrics, f"{base}/reports/metrics")
         write_csv_report(short, f"{base}/reports/short_lists")
-    if force or not _done(spark, f"{base}/serving/item_factors"):
+    if due(f"{base}/serving/item_factors"):
         export_tables(split, ratings, movies, model, f"{base}/serving")
     return spark.read.parquet(f"{base}/reports/metrics_table")
 
 
-def run_all_stages(spark: SparkSession, root: str) -> DataFrame:
-    """The staged run over the raw CSV lines of a lake root, under a fresh output folder."""
+def run_all_stages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The staged run over the raw CSV lines of a lake root; a run into the same ``out`` resumes."""
     return run_stages(
         spark, read_table(spark, root, "rating_lines"), read_table(spark, root, "movie_lines"),
-        fresh_dir(spark, "run"),
+        out or fresh_dir(spark, "run"),
     )

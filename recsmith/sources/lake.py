@@ -24,6 +24,9 @@ TABLES = (
 )
 
 
+ROWS_PER_FILE = 5_000_000
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on the file system its scheme names (local, HDFS, object stores)."""
     jvm = spark.sparkContext._jvm
@@ -55,8 +58,12 @@ def write_single_file(df: DataFrame, path: str) -> None:
 
 
 def write_sorted(df: DataFrame, path: str, key: str, n_files: int | None = None) -> None:
-    """Range-partition and sort by ``key`` so that Parquet min/max statistics act as an index."""
-    parts = n_files if n_files is not None else max(1, df.sparkSession.sparkContext.defaultParallelism)
+    """Range-partition and sort by ``key`` so that Parquet min/max statistics act as an index.
+
+    Without ``n_files`` their number follows the row count. ``df`` is read several times, so it
+    should be stored already.
+    """
+    parts = n_files if n_files is not None else -(-df.count() // ROWS_PER_FILE) or 1
     df.repartitionByRange(parts, F.col(key)).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
 
 
@@ -67,11 +74,6 @@ def write_csv_report(df: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a report written by :func:`write_csv_report` under its schema."""
-    return spark.read.schema(schema).option("header", True).csv(path)
-
-
 def files_summary(spark: SparkSession, path: str) -> DataFrame:
     """One row: ``n_files, total_bytes`` of the data files under ``path`` (any file system)."""
     return (

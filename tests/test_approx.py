@@ -50,4 +50,6 @@ def test_approx_median_rank_is_within_one_percent(spark, root):
     for model, r in exact.items():
         a = approx[model]
         assert a["n_movies"] == r["n_movies"] and a["mean_support"] == r["mean_support"]
-        assert a["median_support"] is not None
+        assert (a["median_support"] is None) == (r["median_support"] is None)
+        if r["median_support"] is not None:
+            assert abs(a["median_support"] - r["median_support"]) <= max(1.0, 0.05 * r["median_support"])

@@ -71,7 +71,7 @@ def test_rerun_replaces_the_lake_table(spark, data_root, scratch_dir):
 def test_file_count_rounds_half_to_even():
     target = 134217728
     assert CI.output_file_count(0) == 1
-    assert CI.output_file_count(int(2.5 * target / 0.30)) in (2, 3)
+    assert CI.output_file_count(int(2.5 * target / 0.30)) == 2
     assert CI.output_file_count(round(10 * target / 0.30)) == 10
 
 
