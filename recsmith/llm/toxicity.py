@@ -30,7 +30,7 @@ TRAINING_DOCUMENTS = 20_000
 PRIOR_TOKENS = 0.5
 # Least log-odds and z-score for a token to get a score of its own.
 LEAST_LOG_ODDS = 1.5
-LEAST_Z = 4.0
+LEAST_Z = 5.0
 # Documents that a token has to occur in.
 LEAST_DOCUMENTS = 5
 TOXIC_SCORE = 0.3
@@ -93,10 +93,12 @@ def token_log_odds(labelled: DataFrame) -> tuple[dict[str, float], float]:
     # The prior has the same weight for each token of either class, so an unseen token scores 0.
     prior_toxic, prior_clean = share * weight * n_toxic / (n_toxic + n_clean), share * weight * n_clean / (n_toxic + n_clean)
     odds = F.log((F.col("toxic") + prior_toxic) / n_toxic) - F.log((F.col("clean") + prior_clean) / n_clean)
-    deviation = F.sqrt(1 / (F.col("toxic") + prior_toxic) + 1 / (F.col("clean") + prior_clean))
+    # How far the toxic occurrences are from what chance gives, in standard deviations.
+    total, rate = F.col("toxic") + F.col("clean"), n_toxic / (n_toxic + n_clean)
+    deviations = (F.col("toxic") - total * rate) / F.sqrt(total * rate * (1 - rate))
     chosen = (
         counts.withColumn("odds", odds)
-        .where((F.abs("odds") >= LEAST_LOG_ODDS) & (F.abs("odds") / deviation >= LEAST_Z))
+        .where((F.abs("odds") >= LEAST_LOG_ODDS) & (F.abs(deviations) >= LEAST_Z))
         .where(F.col("documents") >= LEAST_DOCUMENTS)
         .collect()
     )
