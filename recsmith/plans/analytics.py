@@ -1,7 +1,7 @@
 """Model-free jobs over a lake root: the split, support, baselines and list metrics.
 
-Each job takes a session and the folder holding the lake tables and returns a lazy
-DataFrame; nothing runs until the caller acts on it.
+Each job takes a session and the folder holding the lake tables and returns a DataFrame. Jobs
+that read the split in several branches store it when they are called; the others are lazy.
 """
 
 from __future__ import annotations
