@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recsmith.llm.byte_bpe import encode_documents
 from recsmith.llm.decontamination import find_contamination, split_question_answer
-from recsmith.llm.near_duplicates import near_duplicates
+from recsmith.llm.near_duplicates import without_near_duplicates
 from recsmith.llm.personal_data import fit_span_model, redact
 from recsmith.llm.queries import byte_vocabulary
 from recsmith.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity, training_rows
@@ -27,9 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each near-duplicate group."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row, with the smallest id, of each near-duplicate group."""
+    return without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

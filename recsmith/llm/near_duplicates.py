@@ -132,40 +132,81 @@ def similar_sets(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     return common >= similarity * (sizes[:, None] + sizes - common) - 1e-6
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """``doc_id, class_id, n_links, component_id, kept`` for every row of ``docs`` (``doc_id, text``).
+def _grouped(docs: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Columns of :func:`near_duplicates` and ``text_id``, a digest of the text.
 
-    Documents with equal n-gram sets share a ``class_id``, their smallest ``doc_id``. ``n_links``
-    counts the other documents of at least ``similarity``; ``component_id`` is the smallest
-    ``doc_id`` reachable over such links, and ``kept`` marks the document that has it. A text that
-    is null or has no word links with nothing. Rows that repeat a ``doc_id`` count as documents
-    of their own. An empty table gives an empty result.
+    Classes and rows are numbered here, so nothing depends on ``doc_id`` being unique or set.
     """
     bands, rows = band_layout(similarity, recall)
-    sketches = stored(sketch_documents(docs.select("doc_id", "text"), bands, rows).drop("text"))
+    texts = docs.select("doc_id", "text", F.md5("text").alias("text_id"))
+    sketches = stored(sketch_documents(texts, bands, rows).drop("text").withColumn("row", F.monotonically_increasing_id()))
     worded = sketches.where("set_id IS NOT NULL")
+    # The first row of a group has its smallest id; rows without an id come last.
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     classes = stored(
-        worded.groupBy("set_id").agg(
-            F.min("doc_id").alias("class_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")
-        )
+        worded.groupBy("set_id")
+        .agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("text_id").alias("text_id"))
+        .withColumn("class_id", F.monotonically_increasing_id())
     )
     # Every band value links its classes with the smallest of them; what hangs together is compared.
     by_band = classes.select("class_id", F.explode("bands").alias("band"))
     meeting = by_band.groupBy("band").agg(F.min("class_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     candidates = by_band.join(meeting, "band").select(F.col("class_id").alias("a"), F.col("leader").alias("b"))
     groups = connected_components(candidates).select(F.col("node").alias("class_id"), F.col("component").alias("candidates"))
-    texts = docs.select(F.col("doc_id").alias("class_id"), "text").dropDuplicates(["class_id"])
-    members = groups.join(classes.select("class_id", "copies"), "class_id").join(texts, "class_id")
+    members = (
+        groups.join(classes.select("class_id", "copies", "text_id"), "class_id")
+        .join(texts.select("text_id", "text").dropDuplicates(["text_id"]), "text_id")
+        .drop("text_id")
+    )
 
     def linked(table: pa.Table) -> np.ndarray:
         return similar_sets([np.frombuffer(s.as_py(), np.uint64) for s in table.column("ngrams")], similarity)
 
     links = link_in_tiles(stored(add_ngrams(members).drop("text")), ["candidates"], linked)
-    of_class = worded.join(classes.select("set_id", "class_id"), "set_id").select(F.col("doc_id").alias("id"), "class_id")
-    found = summarize_links(of_class, classes.select("class_id", "copies"), links)
+    summary = summarize_links(classes.select(F.col("class_id").alias("id"), "class_id"), classes.select("class_id", "copies"), links)
+    by_class = classes.select("class_id", "set_id", "first").join(summary.drop("id"), "class_id").drop("class_id")
+    heads = by_class.groupBy("component_id").agg(F.min("first").alias("head"))
+    found = worded.join(by_class.join(heads, "component_id").drop("component_id"), "set_id").select(
+        "doc_id",
+        F.col("first.doc_id").alias("class_id"),
+        "n_links",
+        F.col("head.doc_id").alias("component_id"),
+        (F.col("row") == F.col("head.row")).alias("kept"),
+        "text_id",
+    )
     alone = sketches.where("set_id IS NULL").select(
-        F.col("doc_id").alias("id"), F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"), F.col("doc_id").alias("component_id")
+        "doc_id",
+        F.col("doc_id").alias("class_id"),
+        F.lit(0).cast("long").alias("n_links"),
+        F.col("doc_id").alias("component_id"),
+        F.lit(True).alias("kept"),
+        "text_id",
     )
-    return found.unionByName(alone).select(
-        F.col("id").alias("doc_id"), "class_id", "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
+    return found.unionByName(alone)
+
+
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """``doc_id, class_id, n_links, component_id, kept`` for every row of ``docs`` (``doc_id, text``).
+
+    Documents with equal n-gram sets share a ``class_id``, their smallest ``doc_id``. ``n_links``
+    counts the other documents of at least ``similarity``; ``component_id`` is the smallest
+    ``doc_id`` reachable over such links, and ``kept`` marks one row that has it. A text that
+    is null or has no word links with nothing. Rows that repeat a ``doc_id``, or have none, count
+    as documents of their own; groups that share their smallest ``doc_id`` then carry the same
+    ``component_id``, each with a kept row. An empty table gives an empty result.
+    """
+    return _grouped(docs, similarity, recall).drop("text_id")
+
+
+def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """Rows of ``docs`` with a single row, one of the smallest ``doc_id``, left of each near-duplicate group."""
+    # Rows of the same id and text lie in one group. Either all of them go, or all but one.
+    repeated = stored(
+        _grouped(docs, similarity, recall)
+        .groupBy(F.col("doc_id").alias("id"), "text_id")
+        .agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
+        .where("NOT all_stay")
     )
+    same = docs["doc_id"].eqNullSafe(repeated["id"]) & (F.md5(docs["text"]) == repeated["text_id"])
+    others = docs.join(repeated, same, "left_anti")
+    return others.unionByName(docs.join(repeated.where("one_stays"), same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -52,6 +52,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert N.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_and_missing_ids_are_documents_of_their_own(spark):
+    first, second, third = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")
+    rows = [(1, first), (1, second), (2, second + " more"), (3, third), (3, third), (0, first), (None, "no id"), (None, None), (4, ""), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(map(str, ((r.doc_id, r.n_links, r.component_id, r.kept) for r in N.near_duplicates(docs).collect())))
+    wanted = [(1, 1, 0, False), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), (3, 1, 3, False), (0, 1, 0, True)]
+    wanted += [(None, 0, None, True)] * 2 + [(4, 0, 4, True)] * 2
+    assert found == sorted(map(str, wanted))
+    left = sorted(map(str, map(tuple, N.without_near_duplicates(docs).collect())))
+    assert left == sorted(map(str, [(0, first), (1, second), (3, third), (None, "no id"), (None, None), (4, ""), (4, "")]))
+
+
 def test_groups_larger_than_a_block_are_compared_as_a_whole(spark):
     rows = [(i, " ".join(f"w{k}" for k in range(100)) + f" end{i}") for i in range(700)]
     found = N.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
