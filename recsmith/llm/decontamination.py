@@ -129,9 +129,9 @@ def contaminated_passages(
     """``(text number, item, score, question overlap, answer overlap)`` for verified passages.
 
     A passage is two neighbouring stretches of as many words as the longest item has, so every
-    occurrence of an item lies in some passage as a whole.
+    occurrence of an item lies in some passage as a whole. Lone symbols count as words on neither side.
     """
-    words = [text.split() for text in texts]
+    words = [[chunk for chunk in text.split() if hashes[chunk]] for text in texts]
     starts = np.cumsum([0] + [len(w) // index.longest + 1 for w in words])
     keys = []
     for first, found in zip(starts.tolist(), words):

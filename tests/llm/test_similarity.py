@@ -111,6 +111,14 @@ def test_benchmark_items_are_found_wherever_they_stand(spark):
     assert D.find_contamination(table.limit(0), benchmark).count() == 0
 
 
+def test_items_with_lone_symbols_are_found_at_every_place(spark):
+    item = " ".join(f"term{i} {'- ' * (i % 5 < 2)}" for i in range(50)) + ". Yes = term7"
+    docs = [(i, f"{'other ' * i}{item} {'other ' * 60}") for i in range(60)]
+    benchmark = D.split_question_answer(spark.createDataFrame([(1, item), (2, "Some short one. No")], "item_id long, text string"))
+    found = D.find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
+    assert {(r.doc_id, r.item_id, r.question_overlap) for r in found.collect()} == {(i, 1, 1.0) for i in range(60)}
+
+
 def test_search_returns_all_items_above_the_threshold():
     random = np.random.default_rng(9)
     terms = [f"t{i}" for i in range(60)]
