@@ -3,7 +3,7 @@
 Test items form a BM25 inverted index. Every document is read as overlapping passages, each
 passage is a query, and block-max WAND retrieves the items whose score reaches the threshold
 without scoring the rest. What it retrieves is verified on the word n-grams of the item's
-question and answer.
+question and answer, and each of the two has to be there but for a few changed words.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from recsmith.llm.near_duplicates import ngram_set, word_hashes
 K1, B = 1.2, 0.75
 # Share of an item's own BM25 score that a passage has to reach.
 LEAST_SCORE = 0.75
-# Share of the word 5-grams of the question, and of the answer, that a passage has to hold.
+# Share of an item's word 5-grams that a passage has to hold, and of the words of its question and of its answer.
 LEAST_OVERLAP = 0.8
 # Items in one index; a larger benchmark is split into several, each held against all documents.
 INDEX_ITEMS = 2_000
@@ -131,7 +132,7 @@ def contaminated_passages(
     A passage is two neighbouring stretches of as many words as the longest item has, so every
     occurrence of an item lies in some passage as a whole. Lone symbols count as words on neither side.
     """
-    words = [[chunk for chunk in text.split() if hashes[chunk]] for text in texts]
+    words = [[chunk for chunk in text.split() if chunk.isalnum() or hashes[chunk]] for text in texts]
     starts = np.cumsum([0] + [len(w) // index.longest + 1 for w in words])
     keys = []
     for first, found in zip(starts.tolist(), words):
@@ -157,9 +158,45 @@ def contaminated_passages(
             held = ngram_sets(" ".join(words[number][at : at + 2 * index.longest]), hashes)
             for hit, score in hits:
                 item = index.items[hit]
+                parts = [plain_words(part) for part in item[1:]]
+                sizes = [max(0, len(part) - 4) or min(1, len(part)) for part in parts]
                 question, answer = (_part_overlap(part, held, hashes) for part in item[1:])
-                if min(question, answer) >= least_overlap:
-                    yield number, item[0], score, question, answer
+                if min(question, answer) < least_overlap:
+                    if question * sizes[0] + answer * sizes[1] < least_overlap * sum(sizes):
+                        continue
+                    passage_words = plain_words(" ".join(words[number][at : at + 2 * index.longest]))
+                    shares = words_in_place(*parts, passage_words)
+                    question, answer = max(question, shares[0]), max(answer, shares[1])
+                    if not all(_mostly(share, len(part), least_overlap) for share, part in zip((question, answer), parts)):
+                        continue
+                yield number, item[0], score, question, answer
+
+
+def _mostly(share: float, size: int, least: float) -> bool:
+    """Whether a part of ``size`` words is held up to ``least``; one changed word is always allowed if others remain."""
+    return not size or share * size >= max(1, min(size - 1, least * size)) - 1e-6
+
+
+def words_in_place(question: list[str], answer: list[str], passage: list[str]) -> tuple[float, float]:
+    """Shares of the words of question and answer that stand in order where the passage holds the item."""
+    item = question + answer
+    places: dict[str, list[int]] = {}
+    for at, word in enumerate(passage):
+        places.setdefault(word, []).append(at)
+    # Words of the item that fall into place if it starts at each position of the passage.
+    starts = Counter(at - own for own, word in enumerate(item) for at in places.get(word, ()))
+    best = (0.0, 0.0)
+    for start, count in starts.items():
+        if 2 * count < max(starts.values()):
+            continue
+        shares, at = [], start
+        for part in (question, answer):
+            there = passage[max(0, at) : max(0, at + len(part))]
+            blocks = SequenceMatcher(None, part, there, autojunk=False).get_matching_blocks()
+            shares.append(sum(block.size for block in blocks) / len(part) if part else 1.0)
+            at += len(part)
+        best = max(best, tuple(shares), key=lambda pair: (min(pair), sum(pair)))
+    return best
 
 
 def ngram_sets(text: str, hashes: WordTable) -> dict[int, np.ndarray]:
@@ -190,7 +227,9 @@ def find_contamination(
     """``doc_id, item_id, score, question_overlap, answer_overlap`` for each test item found in a document.
 
     ``docs`` holds ``doc_id, text`` and ``items`` holds ``item_id, question, answer``. Whole texts are
-    searched. Each pair is reported once with its best figures; null and empty texts, and items
+    searched. An item is found if a passage holds ``least_overlap`` of its word 5-grams and, but for a
+    few changed words, both its question and its answer; the overlaps are the shares held of each.
+    Each pair is reported once with its best figures; null and empty texts, and items
     without a word, match nothing. Case and punctuation don't matter.
     """
     spark = docs.sparkSession

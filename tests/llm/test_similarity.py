@@ -119,6 +119,17 @@ def test_items_with_lone_symbols_are_found_at_every_place(spark):
     assert {(r.doc_id, r.item_id, r.question_overlap) for r in found.collect()} == {(i, 1, 1.0) for i in range(60)}
 
 
+def test_one_changed_word_does_not_hide_an_item():
+    question, answer = " ".join(f"term{i}" for i in range(40)), "red green blue"
+    index = D.ItemIndex([(1, question, answer), (2, "some other question", "")])
+    terms, hashes = D.WordTable(lambda chunk: index.terms.get(chunk, -1)), D.word_hashes()
+    item = f"{question} {answer}".split()
+    copies = [" ".join(["before"] * 30 + item[:at] + ["changed"] + item[at + 1 :] + ["after"] * 30) for at in range(len(item))]
+    others = [f"{question} and nothing more", f"{question} red brown black"]
+    found = D.contaminated_passages(copies + others, index, terms, hashes, D.LEAST_SCORE, D.LEAST_OVERLAP)
+    assert {hit[0] for hit in found} == set(range(len(item)))
+
+
 def test_search_returns_all_items_above_the_threshold():
     random = np.random.default_rng(9)
     terms = [f"t{i}" for i in range(60)]
