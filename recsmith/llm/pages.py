@@ -132,27 +132,30 @@ def content_blocks(source: str) -> list[Block]:
 
 
 def style_trees(pages: DataFrame) -> DataFrame:
-    """``host, position, importance`` of every position that enough pages of a site have.
+    """``host, position, importance`` of every position that enough different pages of a site have.
 
+    Pages of a site with the same content count once: a copy doesn't show that a text is furniture.
     Importance is the entropy of the position's content over the pages that have it, relative to
     all of them being different: 0 if every page says the same there, 1 if no two do.
     """
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, found, contents = [], [], []
+            hosts, copies, found, contents = [], [], [], []
             for host, source in zip(batch.column(0).to_pylist(), batch.column(1)):
                 texts: dict[int, list[str]] = {}
-                for block in content_blocks(source.as_py() or ""):
+                blocks = content_blocks(source.as_py() or "")
+                for block in blocks:
                     texts.setdefault(block.position, []).append(block.text)
                 hosts += [host] * len(texts)
+                copies += [xxhash.xxh3_64_intdigest("\n".join(f"{b.position} {b.text}" for b in blocks)) >> 1] * len(texts)
                 found += texts
                 contents += [xxhash.xxh3_64_intdigest("\n".join(t)) >> 1 for t in texts.values()]
-            arrays = [pa.array(hosts, pa.string()), pa.array(found, pa.int64()), pa.array(contents, pa.int64())]
-            yield pa.RecordBatch.from_arrays(arrays, names=["host", "position", "content"])
+            arrays = [pa.array(hosts, pa.string()), *(pa.array(a, pa.int64()) for a in (copies, found, contents))]
+            yield pa.RecordBatch.from_arrays(arrays, names=["host", "page", "position", "content"])
 
-    seen = pages.select("host", "html").mapInArrow(positions, "host string, position long, content long")
-    same = seen.groupBy("host", "position", "content").count()
+    seen = pages.select("host", "html").mapInArrow(positions, "host string, page long, position long, content long")
+    same = seen.distinct().groupBy("host", "position", "content").count()
     # With counts c of n pages: entropy = log n - sum(c log c) / n, at most log n.
     return (
         same.groupBy("host", "position")

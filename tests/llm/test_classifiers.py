@@ -96,3 +96,10 @@ def test_site_style_tree_cuts_what_every_page_repeats(spark):
 
 def test_deep_and_broken_markup():
     assert [b.text for b in content_blocks("<div>" * 3000 + "x" + "</p></b></div>" * 10 + "<p")] == ["x", "<p"]
+
+
+def test_copies_of_a_page_do_not_make_its_text_furniture(spark):
+    page = "<body><div><p>Story number {}</p></div>"
+    rows = [(i, f"http://c.example/{i}", page.format(max(0, i - 7))) for i in range(10)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story number {max(0, i - 7)}" for i in range(10)}
