@@ -51,6 +51,8 @@ _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNORECASE)
 _SEPARATORS = re.compile(r"[^a-z]+")
+# "no-sidebar" or "has-comments" tell of something else on the page.
+_TOLD_OF = re.compile(r"\b(?:no|has|with|without|hide|show)[-_]+[a-z]+")
 
 
 class Block(NamedTuple):
@@ -61,7 +63,7 @@ class Block(NamedTuple):
     in_article: bool
 
 
-def _open_elements(stack: list[tuple[str, int, bool, bool]], tag: str) -> None:
+def _open_elements(stack: list[tuple[str, int, bool, bool, tuple[int, ...]]], tag: str) -> None:
     """Close what an opening ``tag`` ends implicitly."""
     ends = ENDS.get(tag, ())
     for at in range(len(stack) - 1, 0, -1):
@@ -74,10 +76,17 @@ def _open_elements(stack: list[tuple[str, int, bool, bool]], tag: str) -> None:
 
 
 def content_blocks(source: str) -> list[Block]:
-    """Text blocks of a page in order, without those declared as something else than content."""
-    # An open element is (tag, hash of its position, dropped, within an article).
-    stack = [("", 0, False, False)]
+    """Text blocks of a page in order, without those declared as something else than content.
+
+    A tag declares it for certain. A class, id or role is a hint, which doesn't count for an element
+    that holds most of the page's text, unless an article lies outside it.
+    """
+    # An open element is (tag, hash of its position, dropped, within an article, hinted elements around it).
+    stack: list[tuple[str, int, bool, bool, tuple[int, ...]]] = [("", 0, False, False, ())]
     blocks: list[Block] = []
+    around: list[tuple[int, ...]] = []
+    held: list[int] = []
+    articles: list[int] = []
     pieces: list[str] = []
 
     def end_block() -> None:
@@ -85,6 +94,10 @@ def content_blocks(source: str) -> list[Block]:
         pieces.clear()
         if text:
             blocks.append(Block(stack[-1][1], text, stack[-1][3]))
+            around.append(stack[-1][4])
+            for hinted in around[-1]:
+                held[hinted] += len(text)
+                articles[hinted] += stack[-1][3]
 
     at = 0
     while True:
@@ -93,7 +106,10 @@ def content_blocks(source: str) -> list[Block]:
             pieces.append(source[at : tag.start() if tag else len(source)])
         if not tag:
             end_block()
-            return blocks
+            most = sum(len(block.text) for block in blocks) / 2
+            declared = sum(block.in_article for block in blocks)
+            main = [size > most and inside == declared for size, inside in zip(held, articles)]
+            return [block for block, hints in zip(blocks, around) if all(main[hinted] for hinted in hints)]
         at = tag.end()
         if not tag[2]:
             continue
@@ -117,18 +133,17 @@ def content_blocks(source: str) -> list[Block]:
             continue
         if name in BLOCKS:
             _open_elements(stack, name)
-        _, position, dropped, in_article = stack[-1]
+        _, position, dropped, in_article, hints = stack[-1]
         names = " ".join(_NAMES.findall(tag[3])).lower() if tag[3] else ""
         if name in BLOCKS or names:
             position = xxhash.xxh3_64_intdigest(f"{position} {name} {names}") >> 1
-        declared = name in NOT_CONTENT or (name == "header" and not in_article)
-        dropped = (
-            dropped
-            or declared
-            or bool(names and name != "body" and not NOT_CONTENT_NAMES.isdisjoint(_SEPARATORS.split(names)))
-            or bool(tag[3] and _HIDDEN.search(tag[3]))
-        )
-        stack.append((name, position, dropped, in_article or name == "article"))
+        by_tag = name in NOT_CONTENT or (name == "header" and not in_article)
+        dropped = dropped or by_tag or bool(tag[3] and _HIDDEN.search(tag[3]))
+        if names and name != "body" and not NOT_CONTENT_NAMES.isdisjoint(_SEPARATORS.split(_TOLD_OF.sub("", names))):
+            hints = (*hints, len(held))
+            held.append(0)
+            articles.append(0)
+        stack.append((name, position, dropped, in_article or name == "article", hints))
 
 
 def style_trees(pages: DataFrame) -> DataFrame:

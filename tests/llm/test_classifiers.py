@@ -103,3 +103,12 @@ def test_copies_of_a_page_do_not_make_its_text_furniture(spark):
     rows = [(i, f"http://c.example/{i}", page.format(max(0, i - 7))) for i in range(10)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {i: f"Story number {max(0, i - 7)}" for i in range(10)}
+
+
+def test_names_on_wrappers_do_not_drop_the_main_text():
+    story = "<p>" + "A long story. " * 20
+    for wrapper in ('div class="site no-sidebar"', 'article class="post has-comments"', 'div class="sidebar-layout"'):
+        page = f'<{wrapper}>{story}</p><div class="related"><p>More</p></div></{wrapper.split()[0]}>'
+        assert [b.text for b in content_blocks(page)] == [("A long story. " * 20).strip()]
+    short = '<article class="post has-comments"><p>Short</p></article><p>' + "Another text. " * 9
+    assert [b.text for b in content_blocks(short)][0] == "Short"
