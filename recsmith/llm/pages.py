@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 # Positions seen on fewer pages of a site are too rare to be judged, and stay.
 LEAST_PAGES = 5
 LEAST_IMPORTANCE = 0.3
+# Share of that limit which holds for text within an article element.
+ARTICLE_LIMIT = 0.3
 
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer"
@@ -184,26 +186,28 @@ def extract_main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTAN
     """``page_id, url, text, n_chars`` for every row of ``pages`` (``page_id, url, html``).
 
     Character references are decoded, white space in a block becomes one space, and blocks are
-    joined by newlines in page order. On a page that declares articles, their text is the main
-    text, even if a site repeats it; on any other page the site's style tree decides. A null or
-    empty page gives an empty text, and pages without a host form a site of their own.
+    joined by newlines in page order. The site's style tree judges every page, with a lower limit
+    for text within article elements. Where these hold most of a page's text, the rest is left out.
+    A null or empty page gives an empty text, and pages without a host form a site of their own.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     furniture = (
-        style_trees(pages).where(F.col("importance") < least_importance).groupBy("host").agg(F.collect_list("position").alias("cut"))
+        style_trees(pages).where(F.col("importance") < least_importance).groupBy("host").agg(
+            F.collect_list("position").alias("cut"),
+            F.collect_list(F.when(F.col("importance") < least_importance * ARTICLE_LIMIT, F.col("position"))).alias("cut_in_article"),
+        )
     )
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for source, cut in zip(batch.column("html"), batch.column("cut").to_pylist()):
-                blocks = content_blocks(source.as_py() or "")
-                if any(block.in_article for block in blocks):
-                    blocks = [block for block in blocks if block.in_article]
-                elif cut:
-                    cut = set(cut)
-                    blocks = [block for block in blocks if block.position not in cut]
+            cuts = (batch.column(name).to_pylist() for name in ("cut", "cut_in_article"))
+            for source, outside, inside in zip(batch.column("html"), *cuts):
+                cut = {False: set(outside or ()), True: set(inside or ())}
+                blocks = [b for b in content_blocks(source.as_py() or "") if b.position not in cut[b.in_article]]
+                if 2 * sum(len(b.text) for b in blocks if b.in_article) > sum(len(b.text) for b in blocks):
+                    blocks = [b for b in blocks if b.in_article]
                 texts.append("\n".join(block.text for block in blocks))
             arrays = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(arrays, names=["page_id", "url", "text"])

@@ -112,3 +112,11 @@ def test_names_on_wrappers_do_not_drop_the_main_text():
         assert [b.text for b in content_blocks(page)] == [("A long story. " * 20).strip()]
     short = '<article class="post has-comments"><p>Short</p></article><p>' + "Another text. " * 9
     assert [b.text for b in content_blocks(short)][0] == "Short"
+
+
+def test_articles_are_judged_like_the_rest_of_a_page(spark):
+    teasers = '<body><main><p>{}</p></main><article class="teaser">See {}</article>'
+    inner = '<body><article><div class="call">Call us today</div><p>{}</p></article>'
+    rows = [(i, f"http://d{i % 2}.example/{i}", (inner if i % 2 else teasers).format(f"Long story number {i}", i)) for i in range(20)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Long story number {i}" + ("" if i % 2 else f"\nSee {i}") for i in range(20)}
