@@ -53,8 +53,11 @@ def write_parquet(df: DataFrame, path: str, n_files: int | None = None) -> None:
 
 
 def write_single_file(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with exactly one Parquet file (for small dimension tables)."""
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    """Overwrite ``path`` with exactly one Parquet file (for small dimension tables).
+
+    Only the write is a single task; what computes ``df`` stays parallel.
+    """
+    df.repartition(1).write.mode("overwrite").parquet(path)
 
 
 def write_sorted(df: DataFrame, path: str, key: str, n_files: int | None = None) -> None:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recsmith.sources import csv_ingest as CI
-from recsmith.sources.lake import files_summary, read_table
+from recsmith.sources.lake import files_summary, read_table, write_single_file
 
 INT = re.compile(r"^[+-]?\d+$")
 FLOAT = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
@@ -131,3 +131,9 @@ def test_file_readers_agree_with_line_parsing(spark, scratch_dir):
     assert inferred.columns == ["userId", "movieId", "rating", "timestamp"]
     assert dict(inferred.dtypes)["rating"] == "string" and inferred.count() == 3
     assert CI.count_lines(spark, f"{scratch_dir}/r").first()["n_lines"] == 4
+
+
+def test_single_file_is_computed_in_parallel(spark, scratch_dir):
+    write_single_file(spark.range(0, 100, 1, 4).select(F.spark_partition_id().alias("task")), f"{scratch_dir}/one")
+    assert spark.read.parquet(f"{scratch_dir}/one").distinct().count() == 4
+    assert files_summary(spark, f"{scratch_dir}/one").first().n_files == 1
