@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recsmith.llm.byte_bpe import Vocabulary, encoding_digests, read_vocabulary
 from recsmith.llm.decontamination import find_contamination, split_question_answer
+from recsmith.llm.filter_audit import audit_filters
 from recsmith.llm.language_id import predict_languages
+from recsmith.llm.licences import licence_report
 from recsmith.llm.near_duplicates import near_duplicates
 from recsmith.llm.pages import extract_main_text
 from recsmith.llm.personal_data import personal_data_report
 from recsmith.llm.similar_vectors import similar_vectors
 from recsmith.llm.token_counts import read_merges, token_count_report
 from recsmith.llm.toxicity import predict_toxicity
+from recsmith.llm.whitening import whitening_report
 from recsmith.sources.lake import read_table
 
 
@@ -72,3 +75,18 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Links and components of near-duplicate embeddings."""
     return similar_vectors(read_table(spark, root, "embeddings"))
+
+
+def embedding_whitening(spark: SparkSession, root: str) -> DataFrame:
+    """Whitened leading components of every embedding."""
+    return whitening_report(read_table(spark, root, "embeddings"))
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices and identifier tags of every document."""
+    return licence_report(read_table(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each text filter removes from each source, in every order of applying them."""
+    return audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
