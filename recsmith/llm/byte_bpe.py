@@ -11,19 +11,20 @@ from __future__ import annotations
 import base64
 import heapq
 from collections import defaultdict
+from collections.abc import Iterator
+from hashlib import sha256
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField
 
 from recsmith.llm.batches import add_columns
 from recsmith.llm.pretokens import chunks, find_pretokens, groups_of_texts
 
 # Characters of text encoded together: more means fewer repeated words, and more memory.
-GROUP_CHARS = 8_000_000
+GROUP_CHARS = 1_000_000
 # The index files 2**10 neighbouring ranks together; within them each word takes its lowest pair first.
 BAND_BITS = 10
 NO_PAIR = np.int64(1) << 40
@@ -168,6 +169,17 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary) -> list[np.ndarray]:
     return [by_piece.take(in_chunk.take(row)) for row in rows]
 
 
+def encode_batch(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[bytes]:
+    """The ids of each text of a batch as little-endian unsigned 32-bit integers."""
+    for group in groups_of_texts((t.as_py() for t in texts), GROUP_CHARS):
+        for row in encode_texts(group, vocabulary):
+            yield row.astype("<u4").tobytes()
+
+
+def decode_ids(ids: bytes, tokens: list[bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``token_ids``: the ids of each whole text as little-endian unsigned 32-bit integers.
 
@@ -179,10 +191,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, text: str = "text"
 
     def start():
         def encode(texts: pa.Array) -> list[pa.Array]:
-            ids = []
-            for group in groups_of_texts((t.as_py() for t in texts), GROUP_CHARS):
-                ids += [row.astype("<u4").tobytes() for row in encode_texts(group, shared.value)]
-            return [pa.array(ids, pa.binary())]
+            return [pa.array(list(encode_batch(texts, shared.value)), pa.binary())]
 
         return encode
 
@@ -194,11 +203,8 @@ def decode_documents(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary.tokens)
 
     def start():
-        token = shared.value.__getitem__
-
         def decode(rows: pa.Array) -> list[pa.Array]:
-            texts = [b"".join(map(token, np.frombuffer(r.as_py() or b"", "<u4").tolist())) for r in rows]
-            return [pa.array(texts, pa.binary())]
+            return [pa.array([decode_ids(r.as_py() or b"", shared.value) for r in rows], pa.binary())]
 
         return decode
 
@@ -206,11 +212,22 @@ def decode_documents(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_
 
 
 def encoding_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of an encoding and decoding round trip."""
-    encoded = encode_documents(docs.select("doc_id", "text"), vocabulary).drop("text")
-    return decode_documents(encoded, vocabulary).select(
-        "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of an encoding and decoding round trip.
+
+    Texts are encoded and decoded in one pass, so a task holds one worker and one group of texts.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def start():
+        def digests(texts: pa.Array) -> list[pa.Array]:
+            counts, encoded, decoded = [], [], []
+            for ids in encode_batch(texts, shared.value):
+                counts.append(len(ids) // 4)
+                encoded.append(sha256(ids).hexdigest())
+                decoded.append(sha256(decode_ids(ids, shared.value.tokens)).hexdigest())
+            return [pa.array(counts, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())]
+
+        return digests
+
+    fields = [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())]
+    return add_columns(docs.select("doc_id", "text"), "text", fields, start).drop("text")
