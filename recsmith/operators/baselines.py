@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recsmith import config
+from recsmith.operators.skew import DEFAULT_MAX_ROWS_PER_TASK, join_spread
 from recsmith.operators.split import split_select
 
 TRAIN_VAL = ("train", "val")
@@ -96,11 +97,16 @@ def global_mean_predict(train_rows: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def item_mean_predict(train_rows: DataFrame, target: DataFrame) -> DataFrame:
-    """Predict the movie's mean training rating, or the global mean for an unseen movie."""
-    # Shuffled once more, so that the adaptive skew join can split a movie with very many target rows.
-    means = train_rows.groupBy(config.MOVIE).agg(F.avg(config.RATING).alias("_item_mean")).repartition(config.MOVIE)
-    return target.join(means, config.MOVIE, "left").select(
+def item_mean_predict(
+    train_rows: DataFrame, target: DataFrame, max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK
+) -> DataFrame:
+    """Predict the movie's mean training rating, or the global mean for an unseen movie.
+
+    A movie with very many target rows is dealt over several tasks.
+    """
+    means = train_rows.groupBy(config.MOVIE).agg(F.avg(config.RATING).alias("_item_mean"))
+    joined = join_spread(target, means, config.MOVIE, [config.USER], "left", max_rows_per_task)
+    return joined.select(
         config.USER,
         config.MOVIE,
         config.RATING,

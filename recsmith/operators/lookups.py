@@ -3,9 +3,8 @@
 The serving layer answers one request at a time; here every logged request is answered in
 one distributed pass. Requests join precomputed, bounded per-key tables (stored lists,
 20-row histories, top-50 similar movies, top-50 search matches per distinct query) on their
-key, and each request keeps its first ``k_used`` rows. Hot keys (a user or movie named by many
-requests) are handled by the adaptive skew join. It only splits joins whose sides are both
-shuffled for it, so stored lists that come out of a window are repartitioned first.
+key, and each request keeps its first ``k_used`` rows. A key that very many requests name (a user,
+a movie or a common search) is dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from recsmith import config
 from recsmith.functions.text import with_metadata_defaults
 from recsmith.operators.evaluation import list_entries
+from recsmith.operators.skew import DEFAULT_MAX_ROWS_PER_TASK, join_spread
 
 ENDPOINTS = ("recommendations", "history", "similar", "search", "stats")
 
@@ -68,23 +68,37 @@ def valid_requests(validated: DataFrame, endpoint: str) -> DataFrame:
     return validated.where(F.col("valid") & (F.col("endpoint") == endpoint))
 
 
-def user_recommendation_lookup(validated: DataFrame, rec_lists: DataFrame, movies: DataFrame, model: str = "als") -> DataFrame:
+def requested_rows(requests: DataFrame, table: DataFrame, key: str, max_rows_per_task: int) -> DataFrame:
+    """Each request with all rows that ``table`` holds for its ``key``."""
+    wanted = requests.select("request_id", key, "k_used")
+    return join_spread(wanted, table, key, ["request_id"], max_rows_per_task=max_rows_per_task)
+
+
+def user_recommendation_lookup(
+    validated: DataFrame,
+    rec_lists: DataFrame,
+    movies: DataFrame,
+    model: str = "als",
+    max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK,
+) -> DataFrame:
     """Each request's first ``k_used`` stored rows by rank, with metadata and scores to 4 places."""
-    reqs = valid_requests(validated, "recommendations").select("request_id", config.USER, "k_used")
     stored = list_entries(rec_lists.where(F.col("model") == model), keys=(config.USER,))
-    joined = reqs.join(stored.repartition(config.USER), config.USER, "inner").where(F.col("position") <= F.col("k_used"))
-    rows = joined.select(
+    joined = requested_rows(valid_requests(validated, "recommendations"), stored, config.USER, max_rows_per_task)
+    rows = joined.where(F.col("position") <= F.col("k_used")).select(
         "request_id", config.USER, "rank", config.MOVIE,
         F.round(F.col("score"), config.SCORE_DECIMALS).alias("score"),
     )
     return attach_movie_metadata(rows, movies)
 
 
-def user_history_lookup(validated: DataFrame, history: DataFrame, movies: DataFrame) -> DataFrame:
+def user_history_lookup(
+    validated: DataFrame, history: DataFrame, movies: DataFrame, max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK
+) -> DataFrame:
     """Each request's first ``min(k_used, 20)`` history rows, with metadata."""
-    reqs = valid_requests(validated, "history").select("request_id", config.USER, "k_used")
-    joined = reqs.join(history.repartition(config.USER), config.USER, "inner").where(F.col("position") <= F.col("k_used"))
-    rows = joined.select("request_id", config.USER, "position", config.MOVIE, config.RATING)
+    joined = requested_rows(valid_requests(validated, "history"), history, config.USER, max_rows_per_task)
+    rows = joined.where(F.col("position") <= F.col("k_used")).select(
+        "request_id", config.USER, "position", config.MOVIE, config.RATING
+    )
     return attach_movie_metadata(rows, movies)
 
 
@@ -158,19 +172,19 @@ def title_matches(queries: DataFrame, movies: DataFrame, max_k: int = config.LOO
     return ranked.select("q", "position", config.MOVIE, "title", "genres")
 
 
-def title_search(validated: DataFrame, movies: DataFrame) -> DataFrame:
+def title_search(validated: DataFrame, movies: DataFrame, max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK) -> DataFrame:
     """Each search request's first ``k_used`` matches: ``request_id, position, movie_id, title, genres``."""
     reqs = valid_requests(validated, "search").select("request_id", F.lower("query").alias("q"), "k_used")
-    matches = title_matches(reqs, movies)
-    joined = reqs.join(matches, "q", "inner").where(F.col("position") <= F.col("k_used"))
-    return joined.select("request_id", "position", config.MOVIE, "title", "genres")
+    joined = requested_rows(reqs, title_matches(reqs, movies), "q", max_rows_per_task)
+    return joined.where(F.col("position") <= F.col("k_used")).select("request_id", "position", config.MOVIE, "title", "genres")
 
 
-def similar_movie_lookup(validated: DataFrame, similar: DataFrame, movies: DataFrame) -> DataFrame:
+def similar_movie_lookup(
+    validated: DataFrame, similar: DataFrame, movies: DataFrame, max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK
+) -> DataFrame:
     """Each similar request's first ``k_used`` neighbours, rounded to 4 places, with metadata."""
-    reqs = valid_requests(validated, "similar").select("request_id", config.MOVIE, "k_used")
-    joined = reqs.join(similar, config.MOVIE, "inner").where(F.col("rank") <= F.col("k_used"))
-    rows = joined.select(
+    joined = requested_rows(valid_requests(validated, "similar"), similar, config.MOVIE, max_rows_per_task)
+    rows = joined.where(F.col("rank") <= F.col("k_used")).select(
         "request_id", config.MOVIE, "rank", "similar_id",
         F.round("similarity", config.SCORE_DECIMALS).alias("similarity"),
     )

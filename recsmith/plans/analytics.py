@@ -14,11 +14,13 @@ from recsmith.operators import baselines as B
 from recsmith.operators import diagnostics as D
 from recsmith.operators import evaluation as E
 from recsmith.operators import genres as G
+from recsmith.operators import list_checks as LC
 from recsmith.operators import split as S
+from recsmith.operators.factors import materialize
 from recsmith.operators.lookups import attach_movie_metadata as _attach
 from recsmith.operators.lookups import top_rated_per_user as _top_rated
 from recsmith.session import fresh_dir
-from recsmith.sources.lake import read_table
+from recsmith.sources.lake import read_table, write_parquet
 
 
 def ratings_of(spark: SparkSession, root: str) -> DataFrame:
@@ -211,6 +213,21 @@ def ratings_validation(spark: SparkSession, root: str, out: str | None = None) -
     return D.ratings_validation(ratings, quarantine=quarantine, clean=clean)
 
 
+def rec_lists_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Recommendation lists per model and failed check, and sound ones.
+
+    The rows of sound lists go to ``<out>/published``, those of faulty lists to ``<out>/quarantine`` with all
+    checks that their list fails; repeated rows are written once. A rerun replaces both.
+    """
+    rows = LC.distinct_list_rows(read_table(spark, root, "rec_lists"))
+    users = ratings_of(spark, root).select(config.USER).where(F.col(config.USER).isNotNull()).distinct()
+    checked = materialize(LC.check_lists(rows, users))
+    base = (out or fresh_dir(spark, "list-validation")).rstrip("/")
+    write_parquet(LC.publishable_rows(rows, checked), f"{base}/published")
+    write_parquet(LC.held_back_rows(rows, checked), f"{base}/quarantine")
+    return LC.count_lists(checked)
+
+
 def movie_genres(spark: SparkSession, root: str) -> DataFrame:
     """One row per movie and normalised genre."""
     return G.movie_genres(read_table(spark, root, "movies"))

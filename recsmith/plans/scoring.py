@@ -12,6 +12,7 @@ from recsmith import config
 from recsmith.operators import baselines as B
 from recsmith.operators import evaluation as E
 from recsmith.operators import factors as FX
+from recsmith.operators.fold_in import fold_in_users
 from recsmith.operators.lookups import attach_movie_metadata
 from recsmith.operators.split import split_select
 from recsmith.plans.analytics import split_of, stored_split
@@ -91,6 +92,21 @@ def recommend_eligible(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fold_in_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Top 20 eligible movies for users missing from the saved model, whose vectors are fitted to its movie factors.
+
+    Users are those with train or val ratings of factored movies. Movies they have rated stay.
+    """
+    labelled = split_of(spark, root).where(F.col(config.SPLIT).isin(*B.TRAIN_VAL)).drop(config.TS)
+    labelled = FX.materialize(labelled)
+    model = saved_model(spark, root)
+    known = model.user_factors.select(F.col("id").alias(config.USER))
+    unknown = B.train_val_rows(labelled).join(known, config.USER, "left_anti")
+    vectors = FX.materialize(fold_in_users(unknown, model.movie_factors))
+    pool = FX.materialize(FX.restrict_factors(model.movie_factors, B.eligible_movies(labelled)))
+    return FX.recommend(vectors, pool, config.EXPORT_N).select(config.USER, "rank", config.MOVIE, "score")
+
+
 def similarity_pool(spark: SparkSession, root: str) -> DataFrame:
     """Movie factors of recommendable (eligible) movies."""
     return restrict_factors(spark, root)

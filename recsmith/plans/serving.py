@@ -33,18 +33,19 @@ def history_table(spark: SparkSession, root: str) -> DataFrame:
 def user_recommendation_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Stored recommendations for every valid recommendation request."""
     return L.user_recommendation_lookup(
-        validated_requests(spark, root), read_table(spark, root, "rec_lists"), read_table(spark, root, "movies")
+        FX.materialize(validated_requests(spark, root)), read_table(spark, root, "rec_lists"), read_table(spark, root, "movies")
     )
 
 
 def user_history_lookup(spark: SparkSession, root: str) -> DataFrame:
     """History rows for every valid history request."""
-    return L.user_history_lookup(validated_requests(spark, root), history_table(spark, root), read_table(spark, root, "movies"))
+    validated = FX.materialize(validated_requests(spark, root))
+    return L.user_history_lookup(validated, history_table(spark, root), read_table(spark, root, "movies"))
 
 
 def title_search(spark: SparkSession, root: str) -> DataFrame:
     """Matches for every valid search request."""
-    return L.title_search(validated_requests(spark, root), read_table(spark, root, "movies"))
+    return L.title_search(FX.materialize(validated_requests(spark, root)), read_table(spark, root, "movies"))
 
 
 def similar_table(spark: SparkSession, root: str, validated: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def similar_table(spark: SparkSession, root: str, validated: DataFrame) -> DataF
 
 def similar_movie_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Nearest recommendable movies for every valid similar request."""
-    validated = validated_requests(spark, root)
+    validated = FX.materialize(validated_requests(spark, root))
     return L.similar_movie_lookup(validated, similar_table(spark, root, validated), read_table(spark, root, "movies"))
 
 

@@ -24,7 +24,9 @@ from recsmith.operators import baselines as B
 from recsmith.operators import evaluation as E
 from recsmith.operators import factors as FX
 from recsmith.operators import split as S
+from recsmith.operators.diagnostics import classify_ratings
 from recsmith.operators.lookups import top_rated_per_user
+from recsmith.operators.merging import merge_ratings, quarantined_ratings
 from recsmith.plans.analytics import write_split
 from recsmith.plans.training import run_training_stage
 from recsmith.session import fresh_dir
@@ -42,6 +44,27 @@ def ingest_ratings(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/lake/ratings")
 
 
+def csv_scan_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the raw ratings lines, with malformed lines marked."""
+    return CI.scan_rating_lines(read_table(spark, root, "rating_lines"))
+
+
+def merge_rating_drop(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the raw ratings lines into the stored ratings, keeping the latest sound rating of each pair.
+
+    The merged table goes to ``<out>/ratings``, and rows of the drop that aren't sound to ``<out>/quarantine``
+    with the check they fail. A rerun replaces both. ``out`` can't be ``root``, as Spark reads the stored
+    ratings while it writes the merged ones.
+    """
+    base = (out or fresh_dir(spark, "merge")).rstrip("/")
+    if base == root.rstrip("/"):
+        raise ValueError("the merged ratings would replace the table that the merge reads")
+    drop = CI.parse_rating_lines(read_table(spark, root, "rating_lines"))
+    write_parquet(quarantined_ratings(classify_ratings(drop)), f"{base}/quarantine")
+    write_parquet(merge_ratings(read_table(spark, root, "ratings"), drop), f"{base}/ratings")
+    return spark.read.parquet(f"{base}/ratings")
+
+
 def ingest_movies(spark: SparkSession, root: str) -> DataFrame:
     """Parse the raw catalog lines into a single-file catalog and return it read back."""
     out = fresh_dir(spark, "ingest-movies")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from recsmith import config
 from recsmith.operators import baselines as B
+from recsmith.operators import evaluation as E
 from recsmith.operators import factors as FX
 from recsmith.operators import split as S
 from recsmith.operators import training as TR
@@ -139,6 +140,43 @@ def train_als_tuning(
     return best
 
 
+def implicit_als_evaluation(spark: SparkSession, root: str, k: int = config.EVAL_K) -> DataFrame:
+    """Ranking quality on test of implicit ALS, explicit ALS and plain popularity.
+
+    Both models are fitted on train + val at the defaults and rank the eligible movies for every user
+    with relevant test movies. Implicit feedback is about pairs, so a pair rated again counts once, with
+    its latest rating. One row per model: ``model, n_users, precision_at_k, recall_at_k, ndcg_at_k, coverage``.
+    """
+    split = materialized_split(spark, ratings_of(spark, root))
+    rated = S.split_select(split, *B.TRAIN_VAL, columns=config.RATING_COLUMNS)
+    truth = FX.materialize(B.relevant_pairs(split))
+    users = truth.select(config.USER).distinct()
+    eligible = FX.materialize(B.eligible_movies(split))
+    models = {
+        "als_implicit": TR.als_fit(TR.latest_rating_per_pair(rated), implicit=True),
+        "als_explicit": TR.als_fit(rated),
+    }
+    lists = B.popularity_recs(users, B.popularity_top_n(split, k)).select(
+        F.lit("popularity").alias("model"), config.USER, config.MOVIE, "rank", F.lit(None).cast("double").alias("score")
+    )
+    for name, model in models.items():
+        pool = FX.restrict_factors(model.movie_factors, eligible)
+        found = FX.recommend_for_users(users, model, k, candidates=pool)
+        lists = lists.unionByName(found.withColumn("model", F.lit(name)))
+    lists = FX.materialize(lists)
+    names = spark.createDataFrame([(name,) for name in (*models, "popularity")], "model string")
+    quality = E.ranking_metrics(E.per_user_ranking_metrics(lists, truth, k), names).drop("n_users")
+    coverage = E.catalog_coverage(lists, users, E.distinct_movie_count(split), k).select("model", "coverage")
+    return quality.join(coverage, "model", "left").select(
+        "model",
+        users.agg(F.count(F.lit(1))).scalar().alias("n_users"),
+        "precision_at_k",
+        "recall_at_k",
+        "ndcg_at_k",
+        F.coalesce("coverage", F.lit(0.0)).alias("coverage"),
+    )
+
+
 def run_training_stage(
     spark: SparkSession,
     split: DataFrame,

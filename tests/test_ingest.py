@@ -137,3 +137,25 @@ def test_single_file_is_computed_in_parallel(spark, scratch_dir):
     write_single_file(spark.range(0, 100, 1, 4).select(F.spark_partition_id().alias("task")), f"{scratch_dir}/one")
     assert spark.read.parquet(f"{scratch_dir}/one").distinct().count() == 4
     assert files_summary(spark, f"{scratch_dir}/one").first().n_files == 1
+
+
+def test_malformed_lines_are_marked_and_kept(spark, data_root):
+    # Made-up raw lines: each dirty shape of a ratings drop.
+    lines = {
+        "7,9,4.0": (7, 9, 4.0, None, True), "7,9,4.0,100,web": (7, 9, 4.0, 100, True), "7,9,,100": (7, 9, None, 100, False),
+        '"7","9","4.0","100"': (7, 9, 4.0, 100, False), "7,NA,4.0,100": (7, None, 4.0, 100, True), "7,9,3.5.0,100": (7, 9, None, 100, True),
+        "four,9,4.0,?": (None, 9, 4.0, None, True), ",,,": (None, None, None, None, False), '"",9,90,100': (None, 9, 90.0, 100, False),
+        "7,9,4.0,": (7, 9, 4.0, None, False), " ": (None, None, None, None, True), "7": (7, None, None, None, True),
+    }
+    texts = [*lines, "", "userId,movieId,rating,timestamp"]
+    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file_name string, line_no bigint, line string")
+    assert [tuple(r) for r in CI.scan_rating_lines(df).collect()] == list(lines.values())
+    assert CI.scan_rating_lines(df).where("malformed").count() == sum(v[-1] for v in lines.values())
+    assert CI.scan_rating_lines(df).select("malformed").distinct().count() == 2
+
+    for folder in ("sf0.001", "odd"):
+        if os.path.isdir(os.path.join(data_root, folder)):
+            table = read_table(spark, os.path.join(data_root, folder), "rating_lines")
+            scanned = CI.scan_rating_lines(table)
+            assert scanned.drop("malformed").exceptAll(CI.parse_rating_lines(table)).count() == 0
+            assert scanned.count() == CI.parse_rating_lines(table).count() and scanned.where("malformed is null").count() == 0
