@@ -18,7 +18,8 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
 from recsmith.llm.batches import add_columns
 
 UNDETERMINED = "und"
-# Bounds of the training sample: documents for each language and characters taken from each.
+# Bounds of the training sample: documents for each language and characters taken from each, at
+# a place in the text that a hash picks.
 SAMPLE_DOCUMENTS = 200
 SAMPLE_CHARS = 2_000
 # Texts are compressed in pieces, so that all of a long text is held against the dictionary
@@ -42,10 +43,11 @@ def fit_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     Takes excerpts of ``SAMPLE_CHARS`` characters from ``SAMPLE_DOCUMENTS`` documents of each
     language, chosen by a hash of ``doc_id``. Rows with a null text or language are ignored.
     """
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SAMPLE_CHARS + 1, F.lit(1))).cast("int") + 1
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "excerpt")
     sample = (
         labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-        .select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("excerpt"))
+        .select("doc_id", "lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("excerpt"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= SAMPLE_DOCUMENTS)
     )
@@ -79,9 +81,11 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], text: st
             )
 
         def classify(value: str | None) -> tuple[str, float, bool]:
-            letters = letters_only(value or "").encode()
-            if not letters or not langs:
+            words = letters_only(value or "")
+            # Signs such as ½ count as parts of words, but they tell nothing on their own.
+            if not langs or not any(map(str.isalpha, words)):
                 return UNDETERMINED, 0.0, False
+            letters = words.encode()
             pieces = [letters[i : i + PIECE_BYTES] for i in range(0, len(letters), PIECE_BYTES)]
             sizes = np.array([sum(len(c.compress(piece)) for piece in pieces) for c in compressors], float)
             best = int(np.argmin(sizes))
