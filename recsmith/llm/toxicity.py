@@ -34,7 +34,8 @@ LEAST_Z = 5.0
 # Documents that a token has to occur in.
 LEAST_DOCUMENTS = 5
 TOXIC_SCORE = 0.3
-# Evidence (natural log) beyond which a text is no more certain to be toxic.
+# Evidence (natural log) beyond which more of it counts by its logarithm only, so that extreme
+# texts don't bend the logistic curve but still rank above others.
 FULL_EVIDENCE = 8.0
 
 _WORDS = re.compile(r"[^\W_]+")
@@ -58,20 +59,22 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     be extended without breaking that.
     """
     total = np.cumsum(scores)
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before the start, sum at the end
+    # Start, end, sum before the start, sum at the end, and the nearest earlier segment with a smaller sum before it.
+    found: list[tuple[int, int, float, float, int]] = []
     for i in np.flatnonzero(scores > 0).tolist():
         start, low, high = i, float(total[i] - scores[i]), float(total[i])
         # Join earlier segments for as long as starting there gives more than starting here.
+        j = len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][2] >= low:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= high:
                 break
-            start, low = found[j][0], found[j][2]
+            start, _, low, _, before = found[j]
             del found[j:]
-        found.append((start, i + 1, low, high))
-    return [(start, end, high - low) for start, end, low, high in found]
+            j = before
+        found.append((start, i + 1, low, high, j))
+    return [(start, end, high - low) for start, end, low, high, _ in found]
 
 
 def token_log_odds(labelled: DataFrame) -> tuple[dict[str, float], float]:
@@ -119,7 +122,7 @@ def evidence(model: ToxicityModel) -> Column:
     best = F.coalesce(F.array_max(beyond), -by_chance(model))
     significant = F.filter(beyond, lambda x: x > 0)
     total = F.when(best > 0, F.aggregate(significant, F.lit(0.0), lambda total, x: total + x)).otherwise(best)
-    return F.least(total, F.lit(FULL_EVIDENCE))
+    return F.when(total > FULL_EVIDENCE, FULL_EVIDENCE + F.log1p(total - FULL_EVIDENCE)).otherwise(total)
 
 
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def _text(random, lang: str, n: int) -> str:
 def test_language_by_compression(spark):
     random = np.random.default_rng(1)
     rows = [(i, _text(random, lang, 60), lang) for i, lang in enumerate(["aa", "bb"] * 100)]
-    rows += [(900, None, "aa"), (901, "", "aa"), (902, "12 ?!", "bb"), (903, _text(random, "bb", 20_000), None)]
+    rows += [(900, None, "aa"), (901, "", "aa"), (902, "12 ½ ² ① ?!", "bb"), (903, _text(random, "bb", 20_000), None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("score", F.lit("x"))
     found = {r.doc_id: r for r in language_id.predict_languages(docs).collect()}
     assert len(found) == len(rows) and all(0 <= r.score <= 1 for r in found.values())
@@ -32,22 +34,35 @@ def test_language_by_compression(spark):
     assert {r.lang_pred for r in language_id.predict_languages(unlabelled).collect()} == {"und"}
 
 
-def _best_segment(scores: np.ndarray) -> float:
-    return max(scores[i:j].sum() for i in range(len(scores)) for j in range(i + 1, len(scores) + 1))
+def _segments(scores: np.ndarray, start: int = 0) -> list[tuple[int, int, float]]:
+    """All maximal segments: the best one, then those on its left and right."""
+    sums = [(round(scores[i:j].sum(), 9), i - j, i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+    best, _, i, j = max(sums, default=(0, 0, 0, 0))
+    if best <= 0:
+        return []
+    return [*_segments(scores[:i], start), (start + i, start + j, best), *_segments(scores[j:], start + j)]
 
 
 def test_maximal_segments():
     assert [s[:2] for s in toxicity.maximal_segments(np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0]))] == [(0, 1), (2, 3), (4, 11)]
     random = np.random.default_rng(2)
     for _ in range(200):
-        scores = random.normal(-0.3, 1, 30).round(2)
-        found = toxicity.maximal_segments(scores)
-        assert all(a[1] <= b[0] for a, b in zip(found, found[1:]))
-        if (scores > 0).any():
-            assert abs(max(s[2] for s in found) - _best_segment(scores)) < 1e-9
+        scores = random.normal(-0.3, 1, 30)
+        assert [(i, j, round(s, 9)) for i, j, s in toxicity.maximal_segments(scores)] == _segments(scores)
     assert toxicity.maximal_segments(np.array([])) == []
 
 
+def test_segments_of_very_long_texts_take_linear_time():
+    def seconds(n: int) -> float:
+        # Falling sums make every segment start below all earlier ones.
+        scores = np.tile([1.0, -1.5], n)
+        start = time.perf_counter()
+        assert len(toxicity.maximal_segments(scores)) == n
+        return time.perf_counter() - start
+
+    assert seconds(400_000) < 20 * max(seconds(40_000), 0.05)
+
+
 def test_toxicity_on_held_out_documents(spark):
     random = np.random.default_rng(4)
     docs, labels = [], []
