@@ -105,7 +105,8 @@ def link_in_tiles(
         links = found @ table.column("copies").to_numpy()[rows]
         return pa.table({"class_id": ids, "links": links.astype(np.int64), "root": root})
 
-    return tiles.groupBy(*group, "first", "second").applyInArrow(compare, LINKS)
+    # The rows may already be dealt by group, which would do for the tiles as well; deal them anew.
+    return tiles.repartition(*group, "first", "second").groupBy(*group, "first", "second").applyInArrow(compare, LINKS)
 
 
 def summarize_links(members: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:

@@ -63,15 +63,20 @@ def similar_vectors(
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors`` (``vec_id, embedding, label``).
 
     Two vectors are linked if their labels are equal and their cosine is at least ``similarity``.
-    ``component_id`` is the smallest ``vec_id`` reachable over links. Rows without a label, and
+    ``component_id`` is the smallest ``vec_id`` reachable over links, and ``kept`` marks one row that has
+    it. Rows that repeat a ``vec_id``, or have none, count as vectors of their own. Rows without a label, and
     vectors that are null, zero, or hold null or non-finite numbers, link with nothing. Vectors of
     different lengths aren't compared. Pairs that share fewer than ``shared`` of their ``nearest``
     pivots are missed; all others are compared exactly. An empty table gives an empty result.
     """
-    rows = stored(vectors.select("vec_id", "embedding", "label"))
+    rows = stored(vectors.select("vec_id", "embedding", "label").withColumn("row", F.monotonically_increasing_id()))
     usable = rows.where(is_usable()).withColumn("size", F.size("embedding"))
+    # The first row of a group has its smallest id; rows without an id come last.
+    place = F.struct(F.col("vec_id").isNull().alias("unnamed"), "vec_id", "row")
     classes = stored(
-        usable.groupBy("label", "size", "embedding").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"))
+        usable.groupBy("label", "size", "embedding")
+        .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+        .withColumn("class_id", F.monotonically_increasing_id())
     )
     sizes = [r["size"] for r in classes.select("size").distinct().collect()]
     links = None
@@ -83,12 +88,15 @@ def similar_vectors(
     alone = F.lit(0).cast("long").alias("n_links")
     if links is None:
         return rows.select("vec_id", alone, F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    members = usable.join(classes.select("label", "size", "embedding", "class_id"), ["label", "size", "embedding"])
-    found = summarize_links(members.select(F.col("vec_id").alias("id"), "class_id"), classes.select("class_id", "copies"), links)
-    return (
-        found.select(F.col("id").alias("vec_id"), "n_links", "component_id")
-        .unionByName(rows.where(~is_usable()).select("vec_id", alone, F.col("vec_id").alias("component_id")))
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    summary = summarize_links(classes.select(F.col("class_id").alias("id"), "class_id"), classes.select("class_id", "copies"), links)
+    by_class = classes.select("class_id", "label", "size", "embedding", "first").join(summary.drop("id"), "class_id")
+    heads = by_class.groupBy("component_id").agg(F.min("first").alias("head"))
+    key = ["label", "size", "embedding"]
+    found = usable.join(by_class.join(heads, "component_id").select(*key, "n_links", "head"), key)
+    return found.select(
+        "vec_id", "n_links", F.col("head.vec_id").alias("component_id"), (F.col("row") == F.col("head.row")).alias("kept")
+    ).unionByName(
+        rows.where(~is_usable()).select("vec_id", alone, F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     )
 
 

@@ -91,6 +91,30 @@ def test_similar_vectors_equal_brute_force(spark):
     assert similar_vectors(table.limit(0)).count() == 0
 
 
+def test_repeated_and_missing_vector_ids(spark):
+    a, b, c = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.999, 0.01, 0.0]
+    rows = [(5, a, 0), (5, b, 0), (7, c, 0), (None, b, 0), (None, None, 0), (7, a, None), (5, a, 0)]
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), shared=1)
+    wanted = [(5, 2, 5, True), (5, 2, 5, False), (7, 2, 5, False), (5, 1, 5, True), (None, 1, 5, False), (None, 0, None, True), (7, 0, 7, True)]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, wanted))
+
+
+def test_a_large_group_is_compared_in_several_tasks(spark):
+    """Also where the rows were already dealt by group."""
+    from recsmith.llm.links import link_in_tiles
+
+    before = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")}
+    for name, value in zip(before, ("-1", "false")):
+        spark.conf.set(name, value)
+    members = spark.range(400).select(F.col("id").alias("class_id"), F.lit(1).cast("long").alias("copies"), F.lit(3).alias("group"))
+    everyone = lambda table: np.ones((table.num_rows, table.num_rows), bool)
+    links = link_in_tiles(members.repartition(8, "group"), ["group"], everyone, 40)
+    assert links.select(F.spark_partition_id().alias("task")).distinct().count() > 4
+    assert {r["sum(links)"] for r in links.groupBy("class_id").sum("links").collect()} == {399}
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 def test_benchmark_items_are_found_wherever_they_stand(spark):
     random = np.random.default_rng(7)
     words = np.array(["the", "of", "and"] * 200 + [f"term{i}" for i in range(2000)])
