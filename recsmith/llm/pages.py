@@ -1,10 +1,10 @@
 """Main text of web pages, using a style tree for each site.
 
-The block elements of all pages of a host are merged by their position: the chain of tags and
-classes from the root. How varied the content of a position is over the pages of the site,
-measured as entropy, tells articles from furniture that repeats on every page. Positions of
-low importance are cut from each page, and so are elements whose tag or class declares a menu,
-footer, advert and the like.
+The elements of all pages of a host are merged by their position: the chain of tags and classes
+from the root. Each position is a branch with a content, all text below it, and a presentation, the
+sequence of elements in it. How varied the two are over the pages of the site, measured as
+entropy, tells articles from furniture that repeats. Branches of low importance are cut from
+each page, and so are elements whose tag or class declares a menu, footer, advert and the like.
 """
 
 from __future__ import annotations
@@ -19,11 +19,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Positions seen on fewer pages of a site are too rare to be judged, and stay.
+from recsmith.operators.skew import join_spread
+
+# Positions that fewer different pages of a site have are too rare to be judged, and stay.
 LEAST_PAGES = 5
 LEAST_IMPORTANCE = 0.3
 # Share of that limit which holds for text within an article element.
 ARTICLE_LIMIT = 0.3
+# Pages of a host that one task cuts.
+PAGES_PER_TASK = 10_000
 
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer"
@@ -65,6 +69,39 @@ class Block(NamedTuple):
     in_article: bool
 
 
+class Page(NamedTuple):
+    """Text blocks of a page in order, and its elements by position.
+
+    ``parents`` names the position around each position, outer ones first, and ``children`` lists the
+    positions of the elements in it as they occur.
+    """
+
+    blocks: list[Block]
+    parents: dict[int, int]
+    children: dict[int, list[int]]
+
+    def branches(self) -> Iterator[tuple[int, str, int]]:
+        """``(position, kind, digest)`` for the content and the presentation of every branch with text."""
+        parts: dict[int, list[int]] = {}
+        for block in self.blocks:
+            parts.setdefault(block.position, []).append(xxhash.xxh3_64_intdigest(block.text))
+        for position in reversed(self.parents):
+            if position in parts:
+                content = xxhash.xxh3_64_intdigest(repr(parts[position])) >> 1
+                yield position, "content", content
+                parts.setdefault(self.parents[position], []).append(content)
+                if position in self.children:
+                    yield position, "presentation", xxhash.xxh3_64_intdigest(repr(self.children[position])) >> 1
+
+    def without(self, cut: set[int], cut_in_article: set[int]) -> list[Block]:
+        """The blocks outside the given branches; the second set holds for blocks within articles."""
+        gone: dict[int, tuple[bool, bool]] = {}
+        for position, parent in self.parents.items():
+            outside, inside = gone.get(parent, (False, False))
+            gone[position] = outside or position in cut, inside or position in cut_in_article
+        return [b for b in self.blocks if not gone.get(b.position, (False, False))[b.in_article]]
+
+
 def _open_elements(stack: list[tuple[str, int, bool, bool, tuple[int, ...]]], tag: str) -> None:
     """Close what an opening ``tag`` ends implicitly."""
     ends = ENDS.get(tag, ())
@@ -77,8 +114,8 @@ def _open_elements(stack: list[tuple[str, int, bool, bool, tuple[int, ...]]], ta
             break
 
 
-def content_blocks(source: str) -> list[Block]:
-    """Text blocks of a page in order, without those declared as something else than content.
+def read_page(source: str) -> Page:
+    """The text blocks and elements of a page, without those declared as something else than content.
 
     A tag declares it for certain. A class, id or role is a hint, which doesn't count for an element
     that holds most of the page's text, unless an article lies outside it.
@@ -86,6 +123,8 @@ def content_blocks(source: str) -> list[Block]:
     # An open element is (tag, hash of its position, dropped, within an article, hinted elements around it).
     stack: list[tuple[str, int, bool, bool, tuple[int, ...]]] = [("", 0, False, False, ())]
     blocks: list[Block] = []
+    parents: dict[int, int] = {}
+    children: dict[int, list[int]] = {}
     around: list[tuple[int, ...]] = []
     held: list[int] = []
     articles: list[int] = []
@@ -111,7 +150,8 @@ def content_blocks(source: str) -> list[Block]:
             most = sum(len(block.text) for block in blocks) / 2
             declared = sum(block.in_article for block in blocks)
             main = [size > most and inside == declared for size, inside in zip(held, articles)]
-            return [block for block, hints in zip(blocks, around) if all(main[hinted] for hinted in hints)]
+            kept = [block for block, hints in zip(blocks, around) if all(main[hinted] for hinted in hints)]
+            return Page(kept, parents, children)
         at = tag.end()
         if not tag[2]:
             continue
@@ -135,12 +175,16 @@ def content_blocks(source: str) -> list[Block]:
             continue
         if name in BLOCKS:
             _open_elements(stack, name)
-        _, position, dropped, in_article, hints = stack[-1]
+        _, outer, dropped, in_article, hints = stack[-1]
+        position = outer
         names = " ".join(_NAMES.findall(tag[3])).lower() if tag[3] else ""
         if name in BLOCKS or names:
-            position = xxhash.xxh3_64_intdigest(f"{position} {name} {names}") >> 1
+            position = xxhash.xxh3_64_intdigest(f"{outer} {name} {names}") >> 1
         by_tag = name in NOT_CONTENT or (name == "header" and not in_article)
         dropped = dropped or by_tag or bool(tag[3] and _HIDDEN.search(tag[3]))
+        if position != outer and not dropped:
+            parents.setdefault(position, outer)
+            children.setdefault(outer, []).append(position)
         if names and name != "body" and not NOT_CONTENT_NAMES.isdisjoint(_SEPARATORS.split(_TOLD_OF.sub("", names))):
             hints = (*hints, len(held))
             held.append(0)
@@ -149,36 +193,35 @@ def content_blocks(source: str) -> list[Block]:
 
 
 def style_trees(pages: DataFrame) -> DataFrame:
-    """``host, position, importance`` of every position that enough different pages of a site have.
+    """``host, position, importance`` of every branch that enough different pages of a site have.
 
     Pages of a site with the same content count once: a copy doesn't show that a text is furniture.
-    Importance is the entropy of the position's content over the pages that have it, relative to
-    all of them being different: 0 if every page says the same there, 1 if no two do.
+    The importance of content, and that of presentation, is their entropy over the pages that have
+    the branch, relative to all of them being different: 0 if every page is the same there, 1 if no
+    two are. A branch has the mean of both; without elements in it, that of its content.
     """
 
-    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, copies, found, contents = [], [], [], []
+            rows = []
             for host, source in zip(batch.column(0).to_pylist(), batch.column(1)):
-                texts: dict[int, list[str]] = {}
-                blocks = content_blocks(source.as_py() or "")
-                for block in blocks:
-                    texts.setdefault(block.position, []).append(block.text)
-                hosts += [host] * len(texts)
-                copies += [xxhash.xxh3_64_intdigest("\n".join(f"{b.position} {b.text}" for b in blocks)) >> 1] * len(texts)
-                found += texts
-                contents += [xxhash.xxh3_64_intdigest("\n".join(t)) >> 1 for t in texts.values()]
-            arrays = [pa.array(hosts, pa.string()), *(pa.array(a, pa.int64()) for a in (copies, found, contents))]
-            yield pa.RecordBatch.from_arrays(arrays, names=["host", "page", "position", "content"])
-
-    seen = pages.select("host", "html").mapInArrow(positions, "host string, page long, position long, content long")
-    same = seen.distinct().groupBy("host", "position", "content").count()
+                page = read_page(source.as_py() or "")
+                copy = xxhash.xxh3_64_intdigest("\n".join(f"{b.position} {b.text}" for b in page.blocks)) >> 1
+                rows += [(host, copy, *branch) for branch in page.branches()]
+            columns = list(zip(*rows)) or [()] * 5
+            kinds = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64()]
+            names = ["host", "page", "position", "kind", "value"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+
+    seen = pages.select("host", "html").mapInArrow(branches, "host string, page long, position long, kind string, value long")
+    same = seen.distinct().groupBy("host", "position", "kind", "value").count()
     # With counts c of n pages: entropy = log n - sum(c log c) / n, at most log n.
     return (
-        same.groupBy("host", "position")
+        same.groupBy("host", "position", "kind")
         .agg(F.sum("count").alias("pages"), F.sum(F.col("count") * F.log("count")).alias("repeated"))
         .where(F.col("pages") >= LEAST_PAGES)
-        .select("host", "position", (1 - F.col("repeated") / (F.col("pages") * F.log("pages"))).alias("importance"))
+        .groupBy("host", "position")
+        .agg(F.avg(1 - F.col("repeated") / (F.col("pages") * F.log("pages"))).alias("importance"))
     )
 
 
@@ -187,11 +230,13 @@ def extract_main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTAN
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by newlines in page order. The site's style tree judges every page, with a lower limit
-    for text within article elements. Where these hold most of a page's text, the rest is left out.
-    A null or empty page gives an empty text, and pages without a host form a site of their own.
+    for text within article elements; sites with fewer than ``LEAST_PAGES`` different pages lose only what
+    is declared as furniture. A null or empty page gives an empty text, and pages without a host
+    form a site of their own.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
+    # What a site's template repeats: as many positions as the template has, however many pages there are.
     furniture = (
         style_trees(pages).where(F.col("importance") < least_importance).groupBy("host").agg(
             F.collect_list("position").alias("cut"),
@@ -204,15 +249,12 @@ def extract_main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTAN
             texts = []
             cuts = (batch.column(name).to_pylist() for name in ("cut", "cut_in_article"))
             for source, outside, inside in zip(batch.column("html"), *cuts):
-                cut = {False: set(outside or ()), True: set(inside or ())}
-                blocks = [b for b in content_blocks(source.as_py() or "") if b.position not in cut[b.in_article]]
-                if 2 * sum(len(b.text) for b in blocks if b.in_article) > sum(len(b.text) for b in blocks):
-                    blocks = [b for b in blocks if b.in_article]
+                blocks = read_page(source.as_py() or "").without(set(outside or ()), set(inside or ()))
                 texts.append("\n".join(block.text for block in blocks))
             arrays = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(arrays, names=["page_id", "url", "text"])
 
-    rows = pages.join(furniture, "host", "left")
+    rows = join_spread(pages, furniture, "host", ["page_id", "url"], "left", PAGES_PER_TASK)
     kinds = {field.name: field.dataType.simpleString() for field in pages.schema.fields}
     texts = rows.mapInArrow(extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

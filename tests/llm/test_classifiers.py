@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from recsmith.llm import language_id, toxicity
-from recsmith.llm.pages import content_blocks, extract_main_text
+from recsmith.llm.pages import extract_main_text, read_page, style_trees
 
 # Letters of two made-up languages.
 LETTERS = {"aa": "abeiklmnostu", "bb": "acdeghlnorstw"}
@@ -110,7 +110,7 @@ def test_site_style_tree_cuts_what_every_page_repeats(spark):
 
 
 def test_deep_and_broken_markup():
-    assert [b.text for b in content_blocks("<div>" * 3000 + "x" + "</p></b></div>" * 10 + "<p")] == ["x", "<p"]
+    assert [b.text for b in read_page("<div>" * 3000 + "x" + "</p></b></div>" * 10 + "<p").blocks] == ["x", "<p"]
 
 
 def test_copies_of_a_page_do_not_make_its_text_furniture(spark):
@@ -124,9 +124,9 @@ def test_names_on_wrappers_do_not_drop_the_main_text():
     story = "<p>" + "A long story. " * 20
     for wrapper in ('div class="site no-sidebar"', 'article class="post has-comments"', 'div class="sidebar-layout"'):
         page = f'<{wrapper}>{story}</p><div class="related"><p>More</p></div></{wrapper.split()[0]}>'
-        assert [b.text for b in content_blocks(page)] == [("A long story. " * 20).strip()]
+        assert [b.text for b in read_page(page).blocks] == [("A long story. " * 20).strip()]
     short = '<article class="post has-comments"><p>Short</p></article><p>' + "Another text. " * 9
-    assert [b.text for b in content_blocks(short)][0] == "Short"
+    assert [b.text for b in read_page(short).blocks][0] == "Short"
 
 
 def test_articles_are_judged_like_the_rest_of_a_page(spark):
@@ -135,3 +135,26 @@ def test_articles_are_judged_like_the_rest_of_a_page(spark):
     rows = [(i, f"http://d{i % 2}.example/{i}", (inner if i % 2 else teasers).format(f"Long story number {i}", i)) for i in range(20)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {i: f"Long story number {i}" + ("" if i % 2 else f"\nSee {i}") for i in range(20)}
+
+
+def test_presentation_tells_menus_from_stories(spark):
+    """Links that vary somewhat but are always laid out alike are furniture; no tag or name declares them."""
+    links = ["About|Contact|Help", "About|Contact|Jobs", "Shop|Contact|Help", "About|Terms|Help"]
+    rows = []
+    for i in range(20):
+        menu = "".join(f"<li>{name}</li>" for name in links[i % 4].split("|"))
+        story = "".join(f"<p>Part {k} of story {i}</p>" for k in range(1, 2 + i % 4))
+        rows.append((i, f"http://e.example/{i}", f"<body><div><ul>{menu}</ul></div><section>{story}</section>"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    assert found == {i: "\n".join(f"Part {k} of story {i}" for k in range(1, 2 + i % 4)) for i in range(20)}
+    whole = {r.page_id: r.text for r in extract_main_text(pages, least_importance=0.0).collect()}
+    assert all("Contact" in text or "Terms" in text for text in whole.values())
+
+
+def test_importance_of_branches(spark):
+    pages = [f"<div class=a><p>Same</p></div><div class=b><p>Text {i}</p></div><div class=c>{'<p>x</p>' * (i + 1)}</div>" for i in range(8)]
+    table = spark.createDataFrame([("h", p) for p in pages + pages[:1] * 9], "host string, html string")
+    found = sorted(round(r.importance, 6) for r in style_trees(table).collect())
+    # Branch a and its text never vary; b varies in content only, its text always; c and its parts vary in both.
+    assert found == [0.0, 0.0, 0.5, 1.0, 1.0, 1.0]
