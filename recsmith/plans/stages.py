@@ -8,8 +8,8 @@ Layout under ``out``::
     reports/                         ingest, tuning, best-parameter and metrics CSVs
     serving/                         recommendations, catalog, history, item factors
 
-Every stage reads only what earlier stages stored. A finished stage leaves a ``_SUCCESS`` marker
-and is skipped, unless ``force`` is set or an earlier stage ran again.
+Every stage reads only what earlier stages stored. The last output of a finished stage holds a
+``_SUCCESS`` marker; such a stage is skipped, unless ``force`` is set or an earlier stage ran again.
 """
 
 from __future__ import annotations
@@ -37,9 +37,9 @@ from recsmith.sources.model_store import export_serving_tables, load_factor_mode
 METRICS_COLUMNS = ("model", "rmse", "mae", "precision_at_k", "recall_at_k", "ndcg_at_k", "coverage")
 
 
-def ingest_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Parse the raw ratings lines into a fresh lake table and return it read back."""
-    out = fresh_dir(spark, "ingest")
+def ingest_ratings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Parse the raw ratings lines into ``<out>/lake/ratings``, replacing it, and return it read back."""
+    out = out or fresh_dir(spark, "ingest")
     CI.ingest_ratings(read_table(spark, root, "rating_lines"), f"{out}/lake/ratings", f"{out}/reports/ingest_stats")
     return spark.read.parquet(f"{out}/lake/ratings")
 
@@ -65,15 +65,15 @@ def merge_rating_drop(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(f"{base}/ratings")
 
 
-def ingest_movies(spark: SparkSession, root: str) -> DataFrame:
-    """Parse the raw catalog lines into a single-file catalog and return it read back."""
-    out = fresh_dir(spark, "ingest-movies")
+def ingest_movies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Parse the raw catalog lines into the single file of ``<out>/lake/movies`` and return it read back."""
+    out = out or fresh_dir(spark, "ingest-movies")
     return CI.ingest_movies(read_table(spark, root, "movie_lines"), f"{out}/lake/movies")
 
 
-def ingest_report(spark: SparkSession, root: str, dataset: str = "ratings") -> DataFrame:
-    """Rows, CSV bytes, Parquet bytes and file count of one ratings ingest."""
-    out = fresh_dir(spark, "ingest-report")
+def ingest_report(spark: SparkSession, root: str, dataset: str = "ratings", out: str | None = None) -> DataFrame:
+    """Rows, CSV bytes, Parquet bytes and file count of one ratings ingest into ``out``."""
+    out = out or fresh_dir(spark, "ingest-report")
     return CI.ingest_ratings(read_table(spark, root, "rating_lines"), f"{out}/lake/ratings", f"{out}/reports/ingest_stats", dataset)
 
 
@@ -186,12 +186,12 @@ def run_stages(
     lake = f"{base}/lake"
     stale = force
 
-    def due(output: str) -> bool:
+    def due(*outputs: str) -> bool:
         nonlocal stale
-        stale = stale or not _done(spark, output)
+        stale = stale or not all(_done(spark, output) for output in outputs)
         return stale
 
-    if due(f"{lake}/ratings"):
+    if due(f"{lake}/ratings", f"{base}/reports/ingest_stats"):
         CI.ingest_ratings(rating_lines, f"{lake}/ratings", f"{base}/reports/ingest_stats")
     if due(f"{lake}/movies"):
         CI.ingest_movies(movie_lines, f"{lake}/movies")
@@ -205,18 +205,22 @@ def run_stages(
     model = load_factor_model(spark, f"{base}/model")
     if due(f"{base}/reports/metrics_table"):
         table, short = model_comparison(split, model)
-        write_parquet(table.coalesce(1), f"{base}/reports/metrics_table")
-        metrics = spark.read.parquet(f"{base}/reports/metrics_table")
+        metrics = FX.materialize(table.coalesce(1))
         write_csv_report(metrics, f"{base}/reports/metrics")
         write_csv_report(short, f"{base}/reports/short_lists")
+        write_parquet(metrics, f"{base}/reports/metrics_table")
     if due(f"{base}/serving/item_factors"):
         export_tables(split, ratings, movies, model, f"{base}/serving")
     return spark.read.parquet(f"{base}/reports/metrics_table")
 
 
-def run_all_stages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The staged run over the raw CSV lines of a lake root; a run into the same ``out`` resumes."""
+def run_all_stages(spark: SparkSession, root: str, out: str | None = None, force: bool = False) -> DataFrame:
+    """The staged run over the raw CSV lines of a lake root.
+
+    A run into the same ``out`` resumes where the last one ended. Use ``force`` to start over, which new input
+    lines need.
+    """
     return run_stages(
         spark, read_table(spark, root, "rating_lines"), read_table(spark, root, "movie_lines"),
-        out or fresh_dir(spark, "run"),
+        out or fresh_dir(spark, "run"), force=force,
     )

@@ -29,11 +29,17 @@ def materialized_split(spark: SparkSession, ratings: DataFrame) -> DataFrame:
 
 
 def tune(
-    spark: SparkSession, root: str, ranks: Sequence[int], reg_params: Sequence[float], out: str
+    spark: SparkSession,
+    root: str,
+    ranks: Sequence[int],
+    reg_params: Sequence[float],
+    out: str,
+    concurrent_fits: int = TR.CONCURRENT_FITS,
 ) -> tuple[DataFrame, DataFrame]:
     """The stored split and the trial log of a grid search, which is also reported under ``out``."""
     split = materialized_split(spark, ratings_of(spark, root))
-    log = TR.als_grid_search(S.split_select(split, "train"), S.split_select(split, "val"), ranks, reg_params)
+    train, val = S.split_select(split, "train"), S.split_select(split, "val")
+    log = TR.als_grid_search(train, val, ranks, reg_params, concurrent_fits=concurrent_fits)
     write_csv_report(log.orderBy("trial_no"), f"{out}/tuning")
     return split, log
 
@@ -73,9 +79,12 @@ def tuning_curves(
     reg_params: Sequence[float] = config.GRID_REG_PARAMS,
     out: str | None = None,
 ) -> DataFrame:
-    """Validation RMSE and fit time of every trial, with the best regParam of each rank marked."""
+    """Validation RMSE and fit time of every trial, with the best regParam of each rank marked.
+
+    Trials run one by one, so that their times can be compared.
+    """
     out = out or fresh_dir(spark, "tuning")
-    log = tune(spark, root, ranks, reg_params, out)[1]
+    log = tune(spark, root, ranks, reg_params, out, concurrent_fits=1)[1]
     order = Window.partitionBy("rank").orderBy(F.round("rmse", config.METRIC_DECIMALS).asc_nulls_last(), "reg_param")
     return log.select("rank", "reg_param", "rmse", "fit_seconds", (F.row_number().over(order) == 1).alias("best_of_rank"))
 
@@ -194,6 +203,7 @@ def run_training_stage(
     write_csv_report(best, f"{base}/reports/best_params")
     train_val = S.train_val_union(S.split_select(split, "train"), S.split_select(split, "val"))
     model = TR.als_fit(train_val, int(best_row["rank"]), float(best_row["reg_param"]), int(best_row["max_iter"]))
-    save_factor_model(model, f"{base}/model")
     write_parquet(best, f"{base}/reports/best_params_table")
+    # The model comes last: once it is there, the stage counts as finished.
+    save_factor_model(model, f"{base}/model")
     return best

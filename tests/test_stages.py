@@ -28,6 +28,11 @@ def test_staged_run_writes_every_stage_and_reruns_only_missing_ones(spark, data_
                   "serving/item_factors", "serving/recommendations"):
         assert path_exists(spark, f"{out}/{stage}/_SUCCESS"), stage
 
+    # What marks a stage as finished is written after its reports, so a crash in between loses none.
+    written = lambda path: os.stat(f"{scratch_dir}/run/{path}/_SUCCESS").st_mtime_ns
+    assert written("reports/metrics_table") > max(written("reports/metrics"), written("reports/short_lists"))
+    assert written("model/movie_factors") > max(written("reports/tuning"), written("reports/best_params"))
+
     marker = f"{scratch_dir}/run/lake/ratings/_SUCCESS"
     stamp = os.stat(marker).st_mtime_ns
     second = stages.run_stages(spark, lines, catalog, out, ranks=(2,), reg_params=(0.1,))

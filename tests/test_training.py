@@ -108,3 +108,36 @@ def test_tuning_curves_mark_one_trial_per_rank(spark, data_root):
         trials = [r for r in rows if r["rank"] == rank]
         best = min(trials, key=lambda r: (round(r["rmse"], 5), r["reg_param"]))
         assert [r["reg_param"] for r in trials if r["best_of_rank"]] == [best["reg_param"]]
+
+
+def test_implicit_vectors_minimize_the_weighted_objective(spark):
+    """Each user's vector solves the normal equations over all movies, rated or not."""
+    random = np.random.default_rng(3)
+    rows = [(u, m, float(random.integers(1, 11)) / 2) for u in range(25) for m in random.choice(15, 6, replace=False).tolist()]
+    model = TR.als_fit(spark.createDataFrame(rows, "user_id long, movie_id long, rating double"), rank=3, implicit=True)
+    movies = {r.id: np.array(r.features) for r in model.movie_factors.collect()}
+    every = np.array(list(movies.values()))
+    for user in model.user_factors.collect():
+        rated = {m: r for u, m, r in rows if u == user.id}
+        v, r = np.array([movies[m] for m in rated]), np.array(list(rated.values()))
+        left = every.T @ every + v.T @ (v * r[:, None]) + 0.1 * len(r) * np.eye(3)
+        np.testing.assert_allclose(user.features, np.linalg.solve(left, v.T @ (1 + r)), atol=1e-4)
+
+
+def test_a_pair_counts_once_with_its_latest_rating(spark):
+    rows = [(1, 1, 2.0, 5), (1, 1, 3.0, 9), (1, 1, 1.0, 9), (1, 2, 4.0, 1)]
+    latest = TR.latest_rating_per_pair(spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long"))
+    assert sorted(map(tuple, latest.collect())) == [(1, 1, 3.0), (1, 2, 4.0)]
+
+
+def test_implicit_comparison_has_a_row_for_each_model(spark, data_root):
+    from recsmith.plans import analytics, training
+
+    root = os.path.join(data_root, "sf0.001")
+    rows = {r.model: r for r in training.implicit_als_evaluation(spark, root).collect()}
+    assert set(rows) == {"als_implicit", "als_explicit", "popularity"}
+    popular = analytics.popularity_baseline_eval(spark, root).first()
+    found = rows["popularity"]
+    assert {r.n_users for r in rows.values()} == {popular.n_users}
+    assert (found.precision_at_k, found.recall_at_k, found.ndcg_at_k) == (popular.precision_at_k, popular.recall_at_k, popular.ndcg_at_k)
+    assert all(0 <= r.ndcg_at_k <= 1 and 0 < r.coverage <= 1 for r in rows.values())
