@@ -34,8 +34,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     items = split_question_answer(read_table(spark, root, "benchmark"))
-    found = find_contamination(docs, items).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    # Ids may be missing or repeated, so a document is named by its id and text together.
+    named = docs.withColumn("_name", F.xxhash64("doc_id", "text"))
+    found = find_contamination(named.select(F.col("_name").alias("doc_id"), "text"), items)
+    return named.join(found.select(F.col("doc_id").alias("_name")), "_name", "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
