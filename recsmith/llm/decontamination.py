@@ -162,10 +162,16 @@ def contaminated_passages(
                 sizes = [max(0, len(part) - 4) or min(1, len(part)) for part in parts]
                 question, answer = (_part_overlap(part, held, hashes) for part in item[1:])
                 if min(question, answer) < least_overlap:
-                    if question * sizes[0] + answer * sizes[1] < least_overlap * sum(sizes):
+                    lost = (1 - question) * sizes[0] + (1 - answer) * sizes[1]
+                    mostly_held = lost <= (1 - least_overlap) * sum(sizes) + 1e-6
+                    # One changed word is in five n-grams, which may be most of a short item.
+                    if not mostly_held and lost > 5 + 1e-6:
                         continue
                     passage_words = plain_words(" ".join(words[number][at : at + 2 * index.longest]))
                     shares = words_in_place(*parts, passage_words)
+                    changed = sum(len(part) * (1 - share) for part, share in zip(parts, shares))
+                    if not mostly_held and changed > min(1, (1 - least_overlap) * sum(map(len, parts))) + 1e-6:
+                        continue
                     question, answer = max(question, shares[0]), max(answer, shares[1])
                     if not all(_mostly(share, len(part), least_overlap) for share, part in zip((question, answer), parts)):
                         continue
@@ -228,7 +234,8 @@ def find_contamination(
 
     ``docs`` holds ``doc_id, text`` and ``items`` holds ``item_id, question, answer``. Whole texts are
     searched. An item is found if a passage holds ``least_overlap`` of its word 5-grams and, but for a
-    few changed words, both its question and its answer; the overlaps are the shares held of each.
+    few changed words, both its question and its answer; the overlaps are the shares held of each. One
+    changed word never hides an item of five words or more, however many of its 5-grams it breaks.
     Each pair is reported once with its best figures; null and empty texts, and items
     without a word, match nothing. Case and punctuation don't matter.
     """

@@ -154,6 +154,28 @@ def test_one_changed_word_does_not_hide_an_item():
     assert {hit[0] for hit in found} == set(range(len(item)))
 
 
+def test_short_items_are_found_with_one_changed_word_but_not_with_three():
+    random = np.random.default_rng(5)
+    words = [f"term{i}" for i in range(900)]
+    items = [(i, " ".join(random.choice(words, 8 + i % 14)), " ".join(random.choice(words, 2 + i % 3))) for i in range(60)]
+    index = D.ItemIndex(items)
+    terms, hashes = D.WordTable(lambda chunk: index.terms.get(chunk, -1)), D.word_hashes()
+
+    def changed(item: tuple[int, str, str], places: list[int]) -> str:
+        found = f"{item[1]} {item[2]}".split()
+        return " ".join(["before"] * 20 + ["changed" if at in places else w for at, w in enumerate(found)] + ["after"] * 20)
+
+    def found(copies: list[tuple[int, str]]) -> list[bool]:
+        texts = [text for _, text in copies]
+        hits = {hit[:2] for hit in D.contaminated_passages(texts, index, terms, hashes, D.LEAST_SCORE, D.LEAST_OVERLAP)}
+        return [(number, item) in hits for number, (item, _) in enumerate(copies)]
+
+    sizes = [len(f"{item[1]} {item[2]}".split()) for item in items]
+    once = found([(item[0], changed(item, [at])) for item, size in zip(items, sizes) for at in range(size)])
+    assert sum(once) >= 0.95 * len(once)
+    assert not any(found([(item[0], changed(item, [1, size // 2, size - 1])) for item, size in zip(items, sizes)]))
+
+
 def test_search_returns_all_items_above_the_threshold():
     random = np.random.default_rng(9)
     terms = [f"t{i}" for i in range(60)]
