@@ -16,6 +16,14 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
 
 
+def dot_of_length(a: Column, b: Column, length: int) -> Column:
+    """:func:`dot` for arrays of a known length, written out so that Spark compiles it; for joins that score very many pairs."""
+    total = F.lit(0.0).cast("double")
+    for i in range(length):
+        total = total + F.get(a, F.lit(i)).cast("double") * F.get(b, F.lit(i)).cast("double")
+    return total
+
+
 def l2_norm(v: Column) -> Column:
     """Euclidean length of a numeric array, in double."""
     squares = F.transform(v, lambda x: x.cast("double") * x.cast("double"))

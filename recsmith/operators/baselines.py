@@ -45,10 +45,12 @@ def eligible_movies(split_df: DataFrame, min_ratings: int = config.MIN_ITEM_SUPP
     return movie_support(split_df).where(F.col("n_ratings") >= F.lit(min_ratings))
 
 
-def relevant_pairs(split_df: DataFrame, threshold: float = config.RELEVANCE_THRESHOLD) -> DataFrame:
-    """Distinct ``(user_id, movie_id)`` test pairs rated at or above the threshold."""
+def relevant_pairs(
+    split_df: DataFrame, threshold: float = config.RELEVANCE_THRESHOLD, judged_on: str = "test"
+) -> DataFrame:
+    """Distinct ``(user_id, movie_id)`` pairs of the split ``judged_on`` rated at or above the threshold."""
     return (
-        split_df.where((F.col(config.SPLIT) == "test") & (F.col(config.RATING) >= F.lit(threshold)))
+        split_df.where((F.col(config.SPLIT) == judged_on) & (F.col(config.RATING) >= F.lit(threshold)))
         .select(config.USER, config.MOVIE)
         .distinct()
     )

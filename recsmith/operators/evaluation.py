@@ -134,6 +134,12 @@ def ranking_metrics(per_user: DataFrame, models: DataFrame | None = None) -> Dat
     return _finish_means(agg, "model")
 
 
+def mean_ndcg(per_user: DataFrame, users: DataFrame) -> DataFrame:
+    """``model, ndcg``: the unrounded mean over all ``users``, of whom those without a list count 0."""
+    n_users = users.agg(F.count(F.lit(1))).scalar()
+    return per_user.groupBy("model").agg(F.sum("ndcg").alias("_sum")).select("model", (F.col("_sum") / n_users).alias("ndcg"))
+
+
 def distinct_movie_count(rows: DataFrame):
     """Distinct movie ids of a table, as a scalar subquery."""
     return rows.agg(F.count_distinct(config.MOVIE)).scalar()

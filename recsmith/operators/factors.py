@@ -7,10 +7,11 @@ fitted ALS model and hand-made tables are scored the same way.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recsmith import config
@@ -99,6 +100,43 @@ def recommend_for_users(users: DataFrame, model: FactorModel, n: int, candidates
     return recommend(materialize(subset), materialize(pool), n)
 
 
+def recommend_blended(
+    users: DataFrame, model: FactorModel, support: DataFrame, weights: Sequence[float], n: int
+) -> DataFrame:
+    """Top-n lists by factor score plus each weight times the logarithm of a movie's support.
+
+    ``support`` holds ``movie_id, n_ratings`` of the movies to rank. Output ``model, user_id, movie_id, rank,
+    score`` with the weight as ``model``. The weight is one more element of a user's vector and the logarithm
+    one more of a movie's, so all weights are ranked in one pass over the movies.
+    """
+    numbered = F.posexplode(F.array(*[F.lit(float(weight)) for weight in weights])).alias("_at", "_weight")
+    queries = (
+        model.user_factors.join(users.select(F.col(config.USER).alias("id")), "id", "left_semi")
+        .select("id", "features", numbered)
+        # ALS ids have 32 bits, so user and weight fit into one 64-bit id.
+        .select((F.col("id") * F.lit(len(weights)) + F.col("_at")).alias("id"), _extended("_weight"))
+    )
+    movies = model.movie_factors.join(support.select(F.col(config.MOVIE).alias("id"), "n_ratings"), "id").select(
+        "id", _extended(F.log("n_ratings"))
+    )
+    found = recommend(materialize(queries), materialize(movies), n)
+    names = F.array(*[F.lit(str(float(weight))) for weight in weights])
+    at = F.pmod(F.col(config.USER), F.lit(len(weights)))
+    return found.select(
+        F.get(names, at.cast("int")).alias("model"),
+        F.floor((F.col(config.USER) - at) / F.lit(len(weights))).alias(config.USER),
+        config.MOVIE,
+        "rank",
+        "score",
+    )
+
+
+def _extended(value: Column | str) -> Column:
+    """The factor vector in double with one more element."""
+    last = F.col(value) if isinstance(value, str) else value
+    return F.concat(F.col("features").cast("array<double>"), F.array(last.cast("double"))).alias("features")
+
+
 def similar_movies(pool_factors: DataFrame, k: int, queries: DataFrame | None = None) -> DataFrame:
     """The k most similar other pool movies by cosine: ``movie_id, rank, similar_id, similarity``.
 

@@ -9,6 +9,8 @@ a movie or a common search) is dealt over several tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,12 +70,26 @@ def valid_requests(validated: DataFrame, endpoint: str) -> DataFrame:
     return validated.where(F.col("valid") & (F.col("endpoint") == endpoint))
 
 
-def requested_rows(requests: DataFrame, table: DataFrame, key: str, max_rows_per_task: int) -> DataFrame:
-    """Each request with all rows that ``table`` holds for its ``key``."""
-    wanted = requests.select("request_id", key, "k_used")
+def requested_rows(
+    requests: DataFrame, table: DataFrame, key: str, max_rows_per_task: int, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Each request, with its columns ``extra``, joined with all rows that ``table`` holds for its ``key``."""
+    wanted = requests.select("request_id", key, "k_used", *extra)
     return join_spread(wanted, table, key, ["request_id"], max_rows_per_task=max_rows_per_task)
 
 
+def shown_recommendations(
+    validated: DataFrame, rec_lists: DataFrame, model: str = "als", max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK
+) -> DataFrame:
+    """What each recommendation request was answered with: ``request_id, requested_at, user_id, rank, movie_id, score``."""
+    stored = list_entries(rec_lists.where(F.col("model") == model), keys=(config.USER,))
+    requests = valid_requests(validated, "recommendations")
+    joined = requested_rows(requests, stored, config.USER, max_rows_per_task, extra=["requested_at"])
+    return joined.where(F.col("position") <= F.col("k_used")).select(
+        "request_id", "requested_at", config.USER, "rank", config.MOVIE, "score"
+    )
+
+
 def user_recommendation_lookup(
     validated: DataFrame,
     rec_lists: DataFrame,
@@ -82,9 +98,7 @@ def user_recommendation_lookup(
     max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK,
 ) -> DataFrame:
     """Each request's first ``k_used`` stored rows by rank, with metadata and scores to 4 places."""
-    stored = list_entries(rec_lists.where(F.col("model") == model), keys=(config.USER,))
-    joined = requested_rows(valid_requests(validated, "recommendations"), stored, config.USER, max_rows_per_task)
-    rows = joined.where(F.col("position") <= F.col("k_used")).select(
+    rows = shown_recommendations(validated, rec_lists, model, max_rows_per_task).select(
         "request_id", config.USER, "rank", config.MOVIE,
         F.round(F.col("score"), config.SCORE_DECIMALS).alias("score"),
     )

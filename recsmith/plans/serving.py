@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from recsmith import config
 from recsmith.operators import factors as FX
+from recsmith.operators import feedback as FB
 from recsmith.operators import lookups as L
+from recsmith.operators.diagnostics import classify_ratings
 from recsmith.operators.split import usable_ratings
 from recsmith.plans.scoring import similarity_pool
 from recsmith.session import fresh_dir
+from recsmith.sources.csv_ingest import parse_rating_lines
 from recsmith.sources.lake import read_table, write_parquet
 
 
@@ -37,6 +40,33 @@ def user_recommendation_lookup(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def recommendation_uptake(spark: SparkSession, root: str) -> DataFrame:
+    """By position in the list, how many recommended movies users already knew, went on to rate, and liked.
+
+    Counts sound ratings of the stored table and of the raw lines that are still to be ingested.
+    """
+    shown = L.shown_recommendations(FX.materialize(validated_requests(spark, root)), read_table(spark, root, "rec_lists"))
+    ratings = read_table(spark, root, "ratings").unionByName(parse_rating_lines(read_table(spark, root, "rating_lines")))
+    sound = classify_ratings(ratings).where(F.col("check_name") == "ok")
+    return FB.recommendation_uptake(FX.materialize(shown), sound)
+
+
+def recommendation_reasons(spark: SparkSession, root: str, model: str = "als") -> DataFrame:
+    """Every stored recommendation with the most similar movie that its user liked: id, similarity and title."""
+    lists = read_table(spark, root, "rec_lists").where(F.col("model") == model).dropDuplicates()
+    reasons = FB.recommendation_reasons(
+        lists.select(config.USER, "rank", config.MOVIE),
+        usable_ratings(read_table(spark, root, "ratings")),
+        read_table(spark, root, "movie_factors"),
+    )
+    named = L.attach_movie_metadata(reasons, read_table(spark, root, "movies"), key="reason_id")
+    return named.select(
+        config.USER, "rank", config.MOVIE, "reason_id",
+        F.round("similarity", config.SCORE_DECIMALS).alias("similarity"),
+        F.when(F.col("reason_id").isNotNull(), F.col("title")).alias("reason_title"),
+    )
+
+
 def user_history_lookup(spark: SparkSession, root: str) -> DataFrame:
     """History rows for every valid history request."""
     validated = FX.materialize(validated_requests(spark, root))
