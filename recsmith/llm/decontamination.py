@@ -38,9 +38,19 @@ _NOT_IN_WORDS = re.compile(r"[\W_]+")
 FOUND = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
+# Codes of chunks that are no term of the index: another word, or lone symbols.
+OTHER_WORD, NO_WORD = -1, -2
+
+
+def plain_word(chunk: str) -> str:
+    """A chunk between spaces in lower case and without punctuation; empty if nothing is left."""
+    low = chunk.lower()
+    return low if low.isalnum() else _NOT_IN_WORDS.sub("", low)
+
+
 def plain_words(text: str) -> list[str]:
     """Lower-case words without punctuation."""
-    return [word for word in (_NOT_IN_WORDS.sub("", chunk.lower()) for chunk in text.split()) if word]
+    return [word for word in map(plain_word, text.split()) if word]
 
 
 class ItemIndex:
@@ -77,6 +87,15 @@ class ItemIndex:
                 self.block_best[block, term] = max(self.block_best[block, term], impact / total)
         self.best = self.block_best.max(axis=0, initial=0)
 
+    def term_codes(self) -> WordTable:
+        """Number of the term that each chunk of a text stands for, or ``OTHER_WORD`` or ``NO_WORD``."""
+
+        def code(chunk: str) -> int:
+            word = plain_word(chunk)
+            return self.terms.get(word, OTHER_WORD) if word else NO_WORD
+
+        return WordTable(code)
+
     def search(self, terms: list[int], least: float) -> list[tuple[int, float]]:
         """``(item number, score)`` of all items that score at least ``least``, by block-max WAND."""
         end = len(self.items)
@@ -132,30 +151,35 @@ def contaminated_passages(
     A passage is two neighbouring stretches of as many words as the longest item has, so every
     occurrence of an item lies in some passage as a whole. Lone symbols count as words on neither side.
     """
-    words = [[chunk for chunk in text.split() if chunk.isalnum() or hashes[chunk]] for text in texts]
+    words = [terms.array(text.split(), np.int64) for text in texts]
+    words = [codes[codes != NO_WORD] for codes in words]
     starts = np.cumsum([0] + [len(w) // index.longest + 1 for w in words])
     keys = []
-    for first, found in zip(starts.tolist(), words):
-        codes = terms.array(found, np.int64)
+    for first, codes in zip(starts.tolist(), words):
         stretch = np.arange(len(codes)) // index.longest
         for earlier in (0, 1):
             passage = first + np.maximum(stretch - earlier, 0)
             keys.append((passage * len(index.terms) + codes)[codes >= 0])
-    passage, term = np.divmod(np.unique(np.concatenate(keys)), max(1, len(index.terms)))
-    if not len(term):
+    found = np.sort(np.concatenate(keys))
+    if not len(found):
         return
+    passage, term = np.divmod(found[np.append(True, found[1:] != found[:-1])], len(index.terms))
     opens = np.flatnonzero(np.append(True, np.diff(passage) > 0))
     ends = np.append(opens[1:], len(term))
     # Only passages whose terms could reach the score in some block of items are searched.
     promising = np.zeros(len(opens), bool)
     for best in index.block_best:
         promising |= np.add.reduceat(best[term], opens) >= least_score - 1e-5
+    read, text_words = -1, []
     for low, high in zip(opens[promising].tolist(), ends[promising].tolist()):
         hits = index.search(term[low:high].tolist(), least_score)
         if hits:
             number = int(np.searchsorted(starts, passage[low], side="right")) - 1
             at = int(passage[low] - starts[number]) * index.longest
-            held = ngram_sets(" ".join(words[number][at : at + 2 * index.longest]), hashes)
+            if number != read:
+                read, text_words = number, plain_words(texts[number])
+            passage_words = text_words[at : at + 2 * index.longest]
+            held = ngram_sets(" ".join(passage_words), hashes)
             for hit, score in hits:
                 item = index.items[hit]
                 parts = [plain_words(part) for part in item[1:]]
@@ -167,7 +191,6 @@ def contaminated_passages(
                     # One changed word is in five n-grams, which may be most of a short item.
                     if not mostly_held and lost > 5 + 1e-6:
                         continue
-                    passage_words = plain_words(" ".join(words[number][at : at + 2 * index.longest]))
                     shares = words_in_place(*parts, passage_words)
                     changed = sum(len(part) * (1 - share) for part, share in zip(parts, shares))
                     if not mostly_held and changed > min(1, (1 - least_overlap) * sum(map(len, parts))) + 1e-6:
@@ -251,10 +274,7 @@ def find_contamination(
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = shared.value
 
-            def term(chunk: str) -> int:
-                return index.terms.get(_NOT_IN_WORDS.sub("", chunk.lower()), -1)
-
-            terms, hashes = WordTable(term), word_hashes()
+            terms, hashes = index.term_codes(), word_hashes()
             for batch in batches:
                 ids, texts = batch.column(0).to_pylist(), batch.column(1)
                 hits, group, start = [], [], 0

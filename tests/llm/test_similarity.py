@@ -146,7 +146,7 @@ def test_items_with_lone_symbols_are_found_at_every_place(spark):
 def test_one_changed_word_does_not_hide_an_item():
     question, answer = " ".join(f"term{i}" for i in range(40)), "red green blue"
     index = D.ItemIndex([(1, question, answer), (2, "some other question", "")])
-    terms, hashes = D.WordTable(lambda chunk: index.terms.get(chunk, -1)), D.word_hashes()
+    terms, hashes = index.term_codes(), D.word_hashes()
     item = f"{question} {answer}".split()
     copies = [" ".join(["before"] * 30 + item[:at] + ["changed"] + item[at + 1 :] + ["after"] * 30) for at in range(len(item))]
     others = [f"{question} and nothing more", f"{question} red brown black"]
@@ -159,7 +159,7 @@ def test_short_items_are_found_with_one_changed_word_but_not_with_three():
     words = [f"term{i}" for i in range(900)]
     items = [(i, " ".join(random.choice(words, 8 + i % 14)), " ".join(random.choice(words, 2 + i % 3))) for i in range(60)]
     index = D.ItemIndex(items)
-    terms, hashes = D.WordTable(lambda chunk: index.terms.get(chunk, -1)), D.word_hashes()
+    terms, hashes = index.term_codes(), D.word_hashes()
 
     def changed(item: tuple[int, str, str], places: list[int]) -> str:
         found = f"{item[1]} {item[2]}".split()
