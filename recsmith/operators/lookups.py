@@ -116,9 +116,6 @@ def user_history_lookup(
     return attach_movie_metadata(rows, movies)
 
 
-SEARCH_SLICES = 64
-
-
 def _substrings(text, n: int):
     """All substrings of length n of a string column, in order (empty when shorter)."""
     length = F.length(text)
@@ -132,57 +129,31 @@ def title_matches(queries: DataFrame, movies: DataFrame, max_k: int = config.LOO
     """The first ``max_k`` matches of every distinct lower-cased query ``q``.
 
     Output ``q, position, movie_id, title, genres`` ordered by title length, then movie id.
-    A title matches when ``lower(title)`` contains ``q`` literally. Queries of at most three
-    characters are looked up in an index of all title substrings of that length; a longer
-    query is checked only against titles holding its rarest trigram, since every matching
-    title holds all of the query's trigrams.
+    A title matches when ``lower(title)`` contains ``q`` literally. Titles are looked up by their
+    substrings of one to three characters: a query of that length by itself, a longer one by its
+    rarest trigram, since every matching title holds all of the query's trigrams.
     """
     titles = movies.where(F.col("title").isNotNull()).select(
         config.MOVIE, "title", "genres", F.lower("title").alias("_tl"), F.length("title").alias("_len")
     )
-    dq = queries.select("q").distinct().withColumn("_qlen", F.length("q"))
-    short = dq.where(F.col("_qlen") <= 3).select("q", "_qlen")
-    longq = dq.where(F.col("_qlen") > 3).select("q")
-
-    grams = titles.select(
-        config.MOVIE,
-        F.explode(
-            F.array_distinct(
-                F.concat(_substrings(F.col("_tl"), 1), _substrings(F.col("_tl"), 2), _substrings(F.col("_tl"), 3))
-            )
-        ).alias("_g"),
-    )
-    short_hits = short.join(grams, short["q"] == grams["_g"], "inner").select("q", config.MOVIE)
-
-    trigrams = titles.select(config.MOVIE, F.explode(F.array_distinct(_substrings(F.col("_tl"), 3))).alias("_g"))
-    gram_df = trigrams.groupBy("_g").agg(F.count(F.lit(1)).alias("_df"))
-    q_tri = longq.select("q", F.explode(F.array_distinct(_substrings(F.col("q"), 3))).alias("_g"))
-    rated = q_tri.join(gram_df, "_g", "left").select("q", "_g", F.coalesce("_df", F.lit(0)).alias("_df"))
-    rarest = rated.groupBy("q").agg(F.min(F.struct("_df", "_g")).alias("_r")).select(
-        "q", F.col("_r._g").alias("_g"), F.col("_r._df").alias("_df")
-    ).where(F.col("_df") > 0)
-    long_cand = rarest.join(trigrams, "_g", "inner").select("q", config.MOVIE)
-    long_hits = (
-        long_cand.join(titles.select(config.MOVIE, "_tl"), config.MOVIE, "inner")
-        .where(F.col("_tl").contains(F.col("q")))
-        .select("q", config.MOVIE)
-    )
-    hits = short_hits.unionByName(long_hits).join(titles.drop("_tl"), config.MOVIE, "inner")
-    # A one-letter query matches most of the catalog. The hits are spread over (query, movie
-    # hash slice) and ranked there first, keeping at most max_k rows per slice, so the final
-    # per-query window sees at most max_k * SEARCH_SLICES rows; the global first max_k are
-    # always among the slices' first. The explicit repartition matters: the hits arrive
-    # partitioned by query, which would otherwise satisfy the slice window unchanged.
-    order = [F.asc("_len"), F.asc(config.MOVIE)]
-    sliced = hits.withColumn("_slice", F.pmod(F.xxhash64(config.MOVIE), F.lit(SEARCH_SLICES))).repartition(
-        "q", "_slice"
-    )
-    pre = sliced.withColumn(
-        "_pre", F.row_number().over(Window.partitionBy("q", "_slice").orderBy(*order))
-    ).where(F.col("_pre") <= F.lit(max_k))
-    ranked = pre.withColumn("position", F.row_number().over(Window.partitionBy("q").orderBy(*order)).cast("int")).where(
-        F.col("position") <= F.lit(max_k)
-    )
+    asked = queries.select("q").distinct()
+    short = asked.where(F.length("q") <= 3).select("q", F.col("q").alias("_g"))
+
+    trigrams = titles.select(F.explode(F.array_distinct(_substrings(F.col("_tl"), 3))).alias("_g"))
+    frequency = trigrams.groupBy("_g").agg(F.count(F.lit(1)).alias("_df"))
+    parts = asked.where(F.length("q") > 3).select("q", F.explode(F.array_distinct(_substrings(F.col("q"), 3))).alias("_g"))
+    rated = parts.join(frequency, "_g", "left").select("q", F.struct(F.coalesce("_df", F.lit(0)).alias("_df"), "_g").alias("_r"))
+    rarest = rated.groupBy("q").agg(F.min("_r").alias("_r")).select("q", F.col("_r._g").alias("_g"))
+
+    grams = F.array_distinct(F.concat(*[_substrings(F.col("_tl"), n) for n in (1, 2, 3)]))
+    # The index is many times larger than the catalog file from which Spark estimates its size. Without
+    # the hint it would be broadcast, through the memory of the driver.
+    index = titles.select("*", F.explode(grams).alias("_g")).hint("merge")
+    hits = short.unionByName(rarest).join(index, "_g").where(F.col("_tl").contains(F.col("q")))
+    # A one-letter query matches most of the catalog. Spark keeps the first max_k hits of each query
+    # in every task before it brings them together.
+    order = Window.partitionBy("q").orderBy(F.asc("_len"), F.asc(config.MOVIE))
+    ranked = hits.withColumn("position", F.row_number().over(order).cast("int")).where(F.col("position") <= F.lit(max_k))
     return ranked.select("q", "position", config.MOVIE, "title", "genres")
 
 

@@ -118,3 +118,19 @@ def test_batch_answers_equal_the_single_lookups(spark, data_root):
     got = {r["endpoint"]: r["n"] for r in answers.groupBy("endpoint").agg(F.count(F.lit(1)).alias("n")).collect()}
     for endpoint, n in expected.items():
         assert got.get(endpoint, 0) == n
+
+
+def test_title_index_is_never_broadcast(spark, data_root):
+    """The catalog file is small, but the index of all substrings of its titles can exceed the driver's memory."""
+    movies = read_table(spark, os.path.join(data_root, "sf0.001"), "movies")
+    matches = L.title_matches(spark.createDataFrame([("th",), ("love",)], "q string"), movies)
+    lines = matches._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    inside = None
+    for line in lines:
+        depth = len(line) - len(line.lstrip(" :+-*()0123456789"))
+        if inside is not None and depth <= inside:
+            inside = None
+        if "BroadcastExchange" in line and inside is None:
+            inside = depth
+        assert not (inside is not None and "Generate explode" in line and "movie_id#" in line), line
+    assert any("Generate explode" in line and "movie_id#" in line for line in lines)
