@@ -31,10 +31,6 @@ LOOSE_NUMBER = r"(?<![0-9])\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,18}(?![0-9])"
 LOOSE_EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 CONTEXT_CHARS = 12
 
-# About so many documents are searched for examples, chosen by a hash, and so many proposals of them
-# are used to fit the trees; a fifth of these calibrates the threshold.
-TRAINING_DOCUMENTS = 100_000
-TRAINING_SPANS = 20_000
 TREES, DEPTH = 8, 3
 LEAST_PRECISION = 0.95
 
@@ -188,16 +184,15 @@ def without_marks(text: Column) -> Column:
 
 
 def fit_span_model(docs: DataFrame, text: str = "text") -> SpanModel:
-    """Fit the trees to confirmed spans without their marks, on about ``TRAINING_SPANS`` proposals at most.
+    """Fit the trees to confirmed spans without their marks, on the proposals of all documents.
 
     A proposal is a positive example if it lies where the unchanged text has a strict span of its
-    kind; one that meets a span of another kind is no example. The threshold is the least
-    score above which ``LEAST_PRECISION`` of the held-back proposals are positive. Without both
-    kinds of examples no proposal is ever accepted.
+    kind; one that meets a span of another kind is no example. A fifth of them, chosen by a hash, is
+    held back from the fit. The threshold is the least score above which ``LEAST_PRECISION`` of these
+    are positive. Without both kinds of examples no proposal is ever accepted.
     """
-    searched = min(1.0, TRAINING_DOCUMENTS / max(1, docs.count()))
     value = F.coalesce(F.col(text), F.lit(""))
-    texts = docs.select(value.alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(searched * 1_000_000))
+    texts = docs.select(value.alias("text"))
     span, same = F.col("span"), F.filter("strict", lambda s: s["kind"] == F.col("span.kind"))
     examples = (
         texts.select(
@@ -210,11 +205,8 @@ def fit_span_model(docs: DataFrame, text: str = "text") -> SpanModel:
         .withColumn("place", F.pmod(F.xxhash64("hash", "start"), F.lit(1_000_000)))
         .persist()
     )
-    share = min(1.0, TRAINING_SPANS / max(1, examples.count()))
-    sample = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        examples.where(F.col("place") < int(share * 1_000_000))
-    )
-    fitted, held_back = sample.where("place % 5 != 0"), sample.where("place % 5 = 0")
+    proposals = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
+    fitted, held_back = proposals.where("place % 5 != 0"), proposals.where("place % 5 = 0")
     if fitted.select("label").distinct().count() < 2:
         examples.unpersist()
         return SpanModel([], 2.0)

@@ -84,3 +84,20 @@ def test_trees_find_what_the_patterns_miss(spark):
     found = {r.doc_id: r.spans for r in P.find_personal_data(docs, P.fit_span_model(docs)).select("doc_id", "strict", "spans").collect() if len(r.spans) > len(r.strict)}
     right = [i for i, spans in found.items() if i in loose and (spans[0].start, spans[0].end) == (11, 11 + len(loose[i]))]
     assert len(right) >= 0.9 * len(loose) and len(right) >= 0.9 * len(found)
+
+
+def test_trees_learn_from_every_proposal(spark, monkeypatch):
+    """However many spans there are, all but the held-back fifth reach the fit."""
+    fitted = []
+
+    class Recorder(P.GBTClassifier):
+        def fit(self, dataset):
+            fitted.append(dataset.count())
+            return super().fit(dataset)
+
+    monkeypatch.setattr(P, "GBTClassifier", Recorder)
+    # Made-up phone numbers, and order numbers that are none.
+    text = "if(id % 2 = 0, concat('call +1 555 ', 1000000 + id), concat('order #', 10000000 + id)) AS text"
+    docs = spark.range(30_000).selectExpr("id AS doc_id", text)
+    P.fit_span_model(docs)
+    assert abs(fitted[0] - 24_000) < 500
