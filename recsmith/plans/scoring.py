@@ -5,7 +5,9 @@ The saved model is the pair of tables ``user_factors`` and ``movie_factors``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recsmith import config
@@ -164,13 +166,22 @@ def support_threshold_sweep(spark: SparkSession, root: str, floors=SUPPORT_FLOOR
     support = FX.materialize(B.movie_support(split))
     truth = B.relevant_pairs(split)
     users = FX.materialize(truth.select(config.USER).distinct())
-    lists = None
-    for floor in floors:
-        pool = FX.restrict_factors(model.movie_factors, support.where(F.col("n_ratings") >= F.lit(floor)))
-        recs = FX.recommend_for_users(users, model, config.EVAL_K, candidates=pool).select(
-            F.lit(str(floor)).alias("model"), config.USER, config.MOVIE, "rank", "score"
-        )
-        lists = recs if lists is None else lists.unionByName(recs)
+    # Every movie is scored once, among those between two floors; a floor's lists are the best of all bands above it.
+    wanted = FX.materialize(model.user_factors.join(users.select(F.col(config.USER).alias("id")), "id", "left_semi"))
+    factors = FX.materialize(model.movie_factors.join(support.select(F.col(config.MOVIE).alias("id"), "n_ratings"), "id"))
+    bounds = sorted(set(floors))
+    bands = []
+    for low, high in zip(bounds, [*bounds[1:], None]):
+        band = factors.where((F.col("n_ratings") >= F.lit(low)) & (F.lit(high is None) | (F.col("n_ratings") < F.lit(high))))
+        bands.append(FX.recommend(wanted, band, config.EVAL_K).withColumn("_reached", F.lit(low)))
+    passed = F.filter(F.array(*[F.lit(floor) for floor in bounds]), lambda floor: floor <= F.col("_reached"))
+    best = Window.partitionBy("model", config.USER).orderBy(F.desc("score"), F.asc(config.MOVIE))
+    lists = (
+        reduce(DataFrame.unionByName, bands)
+        .select(F.explode(passed.cast("array<string>")).alias("model"), config.USER, config.MOVIE, "score")
+        .withColumn("rank", F.row_number().over(best).cast("int"))
+        .where(F.col("rank") <= F.lit(config.EVAL_K))
+    )
     lists = FX.materialize(lists)
     labels = spark.createDataFrame([(str(f), int(f)) for f in floors], "model string, min_support int")
     factored = model.movie_factors.select(F.col("id").alias(config.MOVIE)).join(support, config.MOVIE, "inner")
