@@ -27,11 +27,20 @@ from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 65536
 DEFAULT_MIN_QUERY_BLOCK_ROWS = 2048
-DEFAULT_MAX_SCORES = 1 << 22
+DEFAULT_MAX_SCORES = 1 << 19
 
 
 def _tile_function(k: int, exclude_self: bool, max_scores: int):
-    """Build the per-tile function as a closure, so Python workers need no import of this package."""
+    """Build the per-tile function as a closure, so Python workers need no import of this package.
+
+    Candidates are scored in slices, the longest vectors first. What can't reach a query's k-th score so far
+    is dropped at once, and a slice whose vectors are too short to reach any ends the search.
+    """
+
+    def places(rows, np):
+        """The place, from 0, of each element within its run of equal ``rows``."""
+        first = np.r_[True, rows[1:] != rows[:-1]]
+        return np.arange(len(rows)) - np.maximum.accumulate(np.where(first, np.arange(len(rows)), 0))
 
     def tile(_key, qpdf, cpdf):
         import numpy as np
@@ -45,34 +54,55 @@ def _tile_function(k: int, exclude_self: bool, max_scores: int):
             return empty
         qids = qpdf["qid"].to_numpy(dtype=np.int64)
         q = np.stack(qpdf["qf"].to_numpy()).astype(np.float64)
-        cids_raw = cpdf["cid"].to_numpy(dtype=np.int64)
-        order = np.argsort(cids_raw, kind="stable")
-        cids = cids_raw[order]
-        c = np.stack(cpdf["cf"].to_numpy())[order].astype(np.float64)
-        m, r = c.shape
+        cids = cpdf["cid"].to_numpy(dtype=np.int64)
+        c = np.stack(cpdf["cf"].to_numpy()).astype(np.float64)
+        r = c.shape[1]
         if q.shape[1] != r:
             raise ValueError("query and candidate vectors differ in length")
-        c_norm_max = float(np.sqrt((c * c).sum(axis=1)).max()) if m else 0.0
+        # A vector with a component that isn't finite has no finite score.
+        sound = np.isfinite(q).all(axis=1)
+        q, qids = q[sound], qids[sound]
+        sound = np.isfinite(c).all(axis=1)
+        c, cids = c[sound], cids[sound]
+        c_norms = np.sqrt((c * c).sum(axis=1))
+        order = np.argsort(-c_norms, kind="stable")
+        c, cids, c_norms = c[order], cids[order], c_norms[order]
+        m = len(cids)
+        if m == 0:
+            return empty
         q_norms = np.sqrt((q * q).sum(axis=1))
-        ct = np.ascontiguousarray(c.T)
-        chunk = max(1, max_scores // max(m, 1))
+        tol = 64.0 * r * np.finfo(np.float64).eps * q_norms * c_norms[0] + 1e-300
+        width = min(m, max(1024, 4 * k))
+        chunk = max(1, max_scores // width)
         out_q, out_r, out_c, out_s = [], [], [], []
         for start in range(0, len(qids), chunk):
-            stop = min(len(qids), start + chunk)
-            s = q[start:stop] @ ct
-            if exclude_self:
-                s[qids[start:stop, None] == cids[None, :]] = -np.inf
-            n_valid = np.isfinite(s).sum(axis=1)
-            kk = np.minimum(k, n_valid)
-            # k-th largest finite score of each row (rows without candidates get +inf).
-            if m > k:
-                part = -np.partition(-s, k - 1, axis=1)[:, k - 1]
-            else:
-                part = np.where(n_valid > 0, np.where(np.isfinite(s), s, np.inf).min(axis=1), np.inf)
-            thresh = np.where(kk > 0, part, np.inf)
-            tol = 64.0 * r * np.finfo(np.float64).eps * q_norms[start:stop] * c_norm_max + 1e-300
-            cand = np.isfinite(s) & (s >= (thresh - tol)[:, None])
-            ii, jj = np.nonzero(cand)
+            rows = slice(start, min(len(qids), start + chunk))
+            # The least score worth keeping; excluded pairs score -inf, which is below it from the start.
+            least = np.full(rows.stop - start, np.finfo(np.float64).min)
+            found, tighten_at = [], width
+            for at in range(0, m, width):
+                if (q_norms[rows] * c_norms[at] + tol[rows] < least).all():
+                    break
+                s = q[rows] @ c[at:at + width].T
+                if exclude_self:
+                    s[qids[rows, None] == cids[None, at:at + width]] = -np.inf
+                if at == 0 and m > k:
+                    kth = np.partition(s, s.shape[1] - k, axis=1)[:, s.shape[1] - k]
+                    least = np.fmax(least, kth - tol[rows])
+                ii, jj = np.nonzero(s >= least[:, None])
+                found.append((ii, jj + at, s[ii, jj]))
+                if at + width >= min(m, tighten_at):
+                    tighten_at = 2 * (at + width)
+                    ii, jj, ss = (np.concatenate(part) for part in zip(*found))
+                    srt = np.lexsort((-ss, ii))
+                    ii, jj, ss = ii[srt], jj[srt], ss[srt]
+                    last = places(ii, np) == k - 1 if len(ii) else np.zeros(0, dtype=bool)
+                    least[ii[last]] = np.maximum(least[ii[last]], ss[last] - tol[rows][ii[last]])
+                    keep = ss >= least[ii]
+                    found = [(ii[keep], jj[keep], ss[keep])]
+            ii, jj, ss = (np.concatenate(part) for part in zip(*found))
+            keep = (ss >= least[ii]) & np.isfinite(ss)
+            ii, jj = ii[keep], jj[keep]
             if len(ii) == 0:
                 continue
             exact = np.zeros(len(ii), dtype=np.float64)
@@ -82,9 +112,7 @@ def _tile_function(k: int, exclude_self: bool, max_scores: int):
                 exact = exact + qi[:, d] * cj[:, d]
             srt = np.lexsort((cids[jj], -exact, ii))
             ii, jj, exact = ii[srt], jj[srt], exact[srt]
-            first = np.r_[True, ii[1:] != ii[:-1]]
-            group_start = np.maximum.accumulate(np.where(first, np.arange(len(ii)), 0))
-            within = np.arange(len(ii)) - group_start
+            within = places(ii, np)
             keep = within < k
             out_q.append(qids[start + ii[keep]])
             out_r.append((within[keep] + 1).astype(np.int32))

@@ -132,3 +132,9 @@ def test_grouped_top_k_with_one_hot_group_matches_brute_force(spark, block_rows)
         rows = sorted(got[qi])
         assert [r[0] for r in rows] == list(range(1, len(want) + 1))
         assert [(r[1], r[2]) for r in rows] == want
+
+
+def test_a_vector_that_is_not_finite_costs_no_other_its_list(spark):
+    candidates = _factors(spark, [1, 2, 3], [[1.0, 0.0], [float("nan"), 1.0], [2.0, 0.0]])
+    found = top_k_by_dot(_factors(spark, [7], [[1.0, 1.0]]), candidates, 3).orderBy("rank").collect()
+    assert [(r["candidate_id"], r["score"]) for r in found] == [(3, 2.0), (1, 1.0)]
