@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_ROWS = 65536
 DEFAULT_MIN_QUERY_BLOCK_ROWS = 2048
 DEFAULT_MAX_SCORES = 1 << 19
+# Tiles are dealt by hash; with more partitions than tiles, few of them share a task.
+PARTITIONS_PER_TILE = 3
+MAX_PARTITIONS = 10_000
 
 
 def _tile_function(k: int, exclude_self: bool, max_scores: int):
@@ -174,6 +177,10 @@ def top_k_by_dot(
     c_tiles = c.withColumn("b", F.pmod(F.xxhash64("cid"), F.lit(b_blocks))).withColumn(
         "a", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(a_blocks - 1).cast("long")))
     )
+    # A tile has few bytes for its work, so Spark would merge many of them into one task if the number of
+    # partitions weren't given.
+    partitions = min(MAX_PARTITIONS, PARTITIONS_PER_TILE * a_blocks * b_blocks)
+    q_tiles, c_tiles = (tiles.repartition(partitions, "a", "b") for tiles in (q_tiles, c_tiles))
     fn = _tile_function(k, exclude_self, max_scores)
     scored = (
         q_tiles.groupBy("a", "b")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from recsmith.operators import factors as FX
 from recsmith.operators.topk import top_k_by_dot
@@ -134,6 +135,14 @@ def test_grouped_top_k_with_one_hot_group_matches_brute_force(spark, block_rows)
         assert [(r[1], r[2]) for r in rows] == want
 
 
+def test_tiles_are_dealt_over_several_tasks(spark):
+    """Tiles are small in bytes, so their partitions must not be merged into one."""
+    vectors = [[float(i % 7), float(i % 5)] for i in range(400)]
+    found = top_k_by_dot(_factors(spark, range(400), vectors), _factors(spark, range(20), vectors[:20]), 3, block_rows=50)
+    per_task = found.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) >= 4
+
+
 def test_a_vector_that_is_not_finite_costs_no_other_its_list(spark):
     candidates = _factors(spark, [1, 2, 3], [[1.0, 0.0], [float("nan"), 1.0], [2.0, 0.0]])
     found = top_k_by_dot(_factors(spark, [7], [[1.0, 1.0]]), candidates, 3).orderBy("rank").collect()
