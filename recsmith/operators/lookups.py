@@ -24,10 +24,12 @@ ENDPOINTS = ("recommendations", "history", "similar", "search", "stats")
 
 def attach_movie_metadata(rows: DataFrame, movies: DataFrame, key: str = config.MOVIE) -> DataFrame:
     """Add ``title`` and ``genres`` of ``key``; '?' and '' when the movie is not in the catalog."""
+    # In memory the catalog is about ten times the size of its file, from which Spark decides on a broadcast,
+    # and jobs that answer several kinds of requests would hold several copies in the driver.
     catalog = movies.select(
         F.col(config.MOVIE).alias(key), F.lit(True).alias("_matched"),
         F.col("title").alias("_title"), F.col("genres").alias("_genres"),
-    )
+    ).hint("merge")
     joined = rows.join(catalog, key, "left")
     title, genres = with_metadata_defaults(F.col("_matched"), F.col("_title"), F.col("_genres"))
     return joined.select(*rows.columns, title.alias("title"), genres.alias("genres"))

@@ -95,6 +95,13 @@ def test_missing_catalog_rows_get_placeholders(spark):
     assert L.attach_movie_metadata(rows, movies).where(F.col("title").isNull()).count() == 0
 
 
+def test_catalog_is_never_broadcast(spark, data_root):
+    """Spark would judge the catalog by its small compressed file, and the driver would hold it in memory."""
+    rows = spark.createDataFrame([(1, 99)], "user_id bigint, movie_id bigint")
+    named = L.attach_movie_metadata(rows, read_table(spark, os.path.join(data_root, "sf0.001"), "movies"))
+    assert "Broadcast" not in named._jdf.queryExecution().executedPlan().toString()
+
+
 def test_batch_answers_equal_the_single_lookups(spark, data_root):
     from recsmith.plans import serving
 
