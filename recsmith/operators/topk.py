@@ -37,7 +37,8 @@ def _tile_function(k: int, exclude_self: bool, max_scores: int):
     """Build the per-tile function as a closure, so Python workers need no import of this package.
 
     Candidates are scored in slices, the longest vectors first. What can't reach a query's k-th score so far
-    is dropped at once, and a slice whose vectors are too short to reach any ends the search.
+    is dropped at once, and a query's search ends at the first slice whose vectors are too short to reach that
+    score. A zero vector scores 0 with every candidate, so it takes those with the lowest ids without a search.
     """
 
     def places(rows, np):
@@ -77,23 +78,30 @@ def _tile_function(k: int, exclude_self: bool, max_scores: int):
         tol = 64.0 * r * np.finfo(np.float64).eps * q_norms * c_norms[0] + 1e-300
         width = min(m, max(1024, 4 * k))
         chunk = max(1, max_scores // width)
+        lowest = np.argsort(cids, kind="stable")[:k + exclude_self]
         out_q, out_r, out_c, out_s = [], [], [], []
         for start in range(0, len(qids), chunk):
             rows = slice(start, min(len(qids), start + chunk))
             # The least score worth keeping; excluded pairs score -inf, which is below it from the start.
             least = np.full(rows.stop - start, np.finfo(np.float64).min)
-            found, tighten_at = [], width
+            zero = np.flatnonzero(q_norms[rows] == 0)
+            ii, jj = np.repeat(zero, len(lowest)), np.tile(lowest, len(zero))
+            if exclude_self:
+                other = qids[start + ii] != cids[jj]
+                ii, jj = ii[other], jj[other]
+            found, tighten_at = [(ii, jj, np.zeros(len(ii)))], width
             for at in range(0, m, width):
-                if (q_norms[rows] * c_norms[at] + tol[rows] < least).all():
+                live = np.flatnonzero((q_norms[rows] > 0) & (q_norms[rows] * c_norms[at] + tol[rows] >= least))
+                if len(live) == 0:
                     break
-                s = q[rows] @ c[at:at + width].T
+                s = q[start + live] @ c[at:at + width].T
                 if exclude_self:
-                    s[qids[rows, None] == cids[None, at:at + width]] = -np.inf
+                    s[qids[start + live, None] == cids[None, at:at + width]] = -np.inf
                 if at == 0 and m > k:
                     kth = np.partition(s, s.shape[1] - k, axis=1)[:, s.shape[1] - k]
-                    least = np.fmax(least, kth - tol[rows])
-                ii, jj = np.nonzero(s >= least[:, None])
-                found.append((ii, jj + at, s[ii, jj]))
+                    least[live] = np.fmax(least[live], kth - tol[start + live])
+                hits = np.flatnonzero(s >= least[live, None])
+                found.append((live[hits // s.shape[1]], at + hits % s.shape[1], s.ravel()[hits]))
                 if at + width >= min(m, tighten_at):
                     tighten_at = 2 * (at + width)
                     ii, jj, ss = (np.concatenate(part) for part in zip(*found))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from recsmith.operators import factors as FX
-from recsmith.operators.topk import top_k_by_dot
+from recsmith.operators.topk import _tile_function, top_k_by_dot
 
 
 def _factors(spark, ids, vecs):
@@ -147,3 +150,17 @@ def test_a_vector_that_is_not_finite_costs_no_other_its_list(spark):
     candidates = _factors(spark, [1, 2, 3], [[1.0, 0.0], [float("nan"), 1.0], [2.0, 0.0]])
     found = top_k_by_dot(_factors(spark, [7], [[1.0, 1.0]]), candidates, 3).orderBy("rank").collect()
     assert [(r["candidate_id"], r["score"]) for r in found] == [(3, 2.0), (1, 1.0)]
+
+
+def test_zero_vectors_are_not_paired_with_all_candidates():
+    """A user without a direction ties with every movie; such users must not hold up the search or fill memory."""
+    candidates = pd.DataFrame({"cid": np.arange(20_000)[::-1], "cf": list(np.random.default_rng(5).normal(size=(20_000, 2)))})
+    queries = pd.DataFrame({"qid": np.arange(400), "qf": [np.zeros(2)] * 400})
+    tile = _tile_function(3, True, 1 << 19)
+    tracemalloc.start()
+    found = tile(None, queries, candidates)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+    assert found[found.qid == 1].cid.tolist() == [0, 2, 3] and found[found.qid == 9].cid.tolist() == [0, 1, 2]
+    assert len(found) == 1200 and (found.score == 0).all()
