@@ -53,6 +53,20 @@ def test_user_vectors_solve_the_weighted_normal_equations(spark, split):
     assert np.allclose(got, x, atol=1e-3)
 
 
+def test_a_fit_works_out_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = [(u, m, float((u + m) % 5 + 1)) for u in range(12) for m in range(8)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    model = TR.als_fit(ratings.mapInArrow(counted, ratings.schema), rank=2, max_iter=2)
+    assert model.user_factors.count() == 12 and seen.value == len(rows)
+
+
 def test_pinned_grid_is_one_trial_and_best_trial_prefers_the_earlier_tie(spark, split):
     log = TR.als_grid_search(S.split_select(split, "train"), S.split_select(split, "val"), [10], [0.1]).collect()
     assert len(log) == 1 and log[0]["trial_no"] == 1 and log[0]["rmse"] > 0 and log[0]["fit_seconds"] > 0
