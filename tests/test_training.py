@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -155,3 +156,19 @@ def test_implicit_comparison_has_a_row_for_each_model(spark, data_root):
     assert {r.n_users for r in rows.values()} == {popular.n_users}
     assert (found.precision_at_k, found.recall_at_k, found.ndcg_at_k) == (popular.precision_at_k, popular.recall_at_k, popular.ndcg_at_k)
     assert all(0 <= r.ndcg_at_k <= 1 and 0 < r.coverage <= 1 for r in rows.values())
+
+
+def test_a_grid_search_frees_the_shuffle_files_of_its_fits(spark, split):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files_left(at_most):
+        TR.als_grid_search(S.split_select(split, "train"), S.split_select(split, "val"), (2, 3), (0.1,), max_iter=3)
+        # Spark deletes the files in the background.
+        until = time.monotonic() + 10
+        while disk.getAllFiles().size() > at_most and time.monotonic() < until:
+            time.sleep(0.2)
+        return disk.getAllFiles().size()
+
+    # The first search also stores the split, which stays.
+    first = files_left(0)
+    assert files_left(first) <= first
