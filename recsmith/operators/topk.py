@@ -39,6 +39,8 @@ def _tile_function(k: int, exclude_self: bool, max_scores: int):
     Candidates are scored in slices, the longest vectors first. What can't reach a query's k-th score so far
     is dropped at once, and a query's search ends at the first slice whose vectors are too short to reach that
     score. A zero vector scores 0 with every candidate, so it takes those with the lowest ids without a search.
+    In the same way, only the zero candidates with the lowest ids can be listed, so the others are left out. The
+    search compares directions in single precision, with a tolerance for its rounding.
     """
 
     def places(rows, np):
@@ -68,38 +70,43 @@ def _tile_function(k: int, exclude_self: bool, max_scores: int):
         q, qids = q[sound], qids[sound]
         sound = np.isfinite(c).all(axis=1)
         c, cids = c[sound], cids[sound]
+        if len(cids) == 0:
+            return empty
         c_norms = np.sqrt((c * c).sum(axis=1))
-        order = np.argsort(-c_norms, kind="stable")
+        listed = k + exclude_self
+        order = np.lexsort((cids, -c_norms))
+        order = order[:np.count_nonzero(c_norms) + listed]
         c, cids, c_norms = c[order], cids[order], c_norms[order]
         m = len(cids)
-        if m == 0:
-            return empty
         q_norms = np.sqrt((q * q).sum(axis=1))
-        tol = 64.0 * r * np.finfo(np.float64).eps * q_norms * c_norms[0] + 1e-300
+        units = (q / np.where(q_norms > 0, q_norms, 1.0)[:, None]).astype(np.float32)
+        longest = c_norms[0] or 1.0
+        near, lengths = (c / longest).astype(np.float32), (c_norms / longest).astype(np.float32)
+        tol = np.float32(8 * (r + 2) * np.finfo(np.float32).eps)
         width = min(m, max(1024, 4 * k))
         chunk = max(1, max_scores // width)
-        lowest = np.argsort(cids, kind="stable")[:k + exclude_self]
+        lowest = np.argsort(cids, kind="stable")[:listed]
         out_q, out_r, out_c, out_s = [], [], [], []
         for start in range(0, len(qids), chunk):
             rows = slice(start, min(len(qids), start + chunk))
             # The least score worth keeping; excluded pairs score -inf, which is below it from the start.
-            least = np.full(rows.stop - start, np.finfo(np.float64).min)
+            least = np.full(rows.stop - start, np.finfo(np.float32).min)
             zero = np.flatnonzero(q_norms[rows] == 0)
             ii, jj = np.repeat(zero, len(lowest)), np.tile(lowest, len(zero))
             if exclude_self:
                 other = qids[start + ii] != cids[jj]
                 ii, jj = ii[other], jj[other]
-            found, tighten_at = [(ii, jj, np.zeros(len(ii)))], width
+            found, tighten_at = [(ii, jj, np.zeros(len(ii), dtype=np.float32))], width
             for at in range(0, m, width):
-                live = np.flatnonzero((q_norms[rows] > 0) & (q_norms[rows] * c_norms[at] + tol[rows] >= least))
+                live = np.flatnonzero((q_norms[rows] > 0) & (lengths[at] + tol >= least))
                 if len(live) == 0:
                     break
-                s = q[start + live] @ c[at:at + width].T
+                s = units[start + live] @ near[at:at + width].T
                 if exclude_self:
                     s[qids[start + live, None] == cids[None, at:at + width]] = -np.inf
                 if at == 0 and m > k:
                     kth = np.partition(s, s.shape[1] - k, axis=1)[:, s.shape[1] - k]
-                    least[live] = np.fmax(least[live], kth - tol[start + live])
+                    least[live] = np.fmax(least[live], kth - tol)
                 hits = np.flatnonzero(s >= least[live, None])
                 found.append((live[hits // s.shape[1]], at + hits % s.shape[1], s.ravel()[hits]))
                 if at + width >= min(m, tighten_at):
@@ -108,7 +115,7 @@ def _tile_function(k: int, exclude_self: bool, max_scores: int):
                     srt = np.lexsort((-ss, ii))
                     ii, jj, ss = ii[srt], jj[srt], ss[srt]
                     last = places(ii, np) == k - 1 if len(ii) else np.zeros(0, dtype=bool)
-                    least[ii[last]] = np.maximum(least[ii[last]], ss[last] - tol[rows][ii[last]])
+                    least[ii[last]] = np.maximum(least[ii[last]], ss[last] - tol)
                     keep = ss >= least[ii]
                     found = [(ii[keep], jj[keep], ss[keep])]
             ii, jj, ss = (np.concatenate(part) for part in zip(*found))

@@ -164,3 +164,18 @@ def test_zero_vectors_are_not_paired_with_all_candidates():
     assert peak < 50e6
     assert found[found.qid == 1].cid.tolist() == [0, 2, 3] and found[found.qid == 9].cid.tolist() == [0, 1, 2]
     assert len(found) == 1200 and (found.score == 0).all()
+
+
+def test_zero_candidates_are_not_paired_with_all_queries():
+    """Movies without a direction tie for every user; only those with the lowest ids can be listed."""
+    vectors = np.zeros((20_000, 2))
+    vectors[0] = [1.0, 0.0]
+    candidates = pd.DataFrame({"cid": np.arange(20_000)[::-1], "cf": list(vectors)})
+    queries = pd.DataFrame({"qid": np.arange(400), "qf": [np.array([1.0, 1.0])] * 400})
+    tile = _tile_function(3, True, 1 << 19)
+    tracemalloc.start()
+    found = tile(None, queries, candidates)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+    assert found[found.qid == 1].cid.tolist() == [19_999, 0, 2] and found[found.qid == 9].cid.tolist() == [19_999, 0, 1]
