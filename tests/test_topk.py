@@ -179,3 +179,15 @@ def test_zero_candidates_are_not_paired_with_all_queries():
     tracemalloc.stop()
     assert peak < 50e6
     assert found[found.qid == 1].cid.tolist() == [19_999, 0, 2] and found[found.qid == 9].cid.tolist() == [19_999, 0, 1]
+
+
+@pytest.mark.parametrize("size", [1e-3, 1.0, 1e3])
+def test_a_search_over_many_slices_finds_the_best_of_all(size):
+    """Long and short vectors alike: the lists are those of a full sort of all scores."""
+    random = np.random.default_rng(11)
+    q, c = size * random.normal(size=(300, 6)), size * random.normal(size=(9_000, 6))
+    found = _tile_function(7, False, 1 << 17)(
+        None, pd.DataFrame({"qid": np.arange(300), "qf": list(q)}), pd.DataFrame({"cid": np.arange(9_000), "cf": list(c)})
+    )
+    best = np.argsort(-(q @ c.T), axis=1)[:, :7]
+    assert found.sort_values(["qid", "rank"]).cid.to_numpy().reshape(300, 7).tolist() == best.tolist()
