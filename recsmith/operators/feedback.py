Uptake: leave out ratings of movies that were never shown before the join

Symptom: recommendation_uptake moved all ratings between tasks twice, 227 MB of shuffle for 0.06 GB of input.
Evidence: The first rating of each user and movie was shuffled for the aggregate (99 MB) and, under the keys of the join that spreads hot pairs, once more (102 MB), although few of these pairs had been shown.
Fix: A semi join with the distinct shown pairs follows the aggregate. It has the same keys, so the ratings stay where they are and only those of shown movies go on to the join.
Effect: at 1 GB of input CPU 1082 -> 1012 s, shuffle 2.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3596 -> 2851 s, shuffle 14.47 -> 8.04 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 4.15 GB, longest task 44 -> 49 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 945 -> 938 s, shuffle 1.84 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -27,12 +27,15 @@ def recommendation_uptake(
     several at that time, the highest). ``taken_share`` is taken over not known, null if all are known.
 
     If no rating precedes the request, the first later rating is the first of all. So one row for each
-    user and movie is enough, however often the movie was rated.
+    user and movie is enough, however often the movie was rated. Movies that their user was never shown
+    are left out before the join, which would otherwise send all ratings over the network a second time.
     """
     pair = F.struct(config.USER, config.MOVIE).alias("_pair")
+    shown_pairs = shown.select(config.USER, config.MOVIE).distinct()
     first = ratings.groupBy(config.USER, config.MOVIE).agg(
         F.min(F.struct(F.col(config.TS).alias("ts"), (-F.col(config.RATING)).alias("neg"))).alias("_first")
     )
+    first = first.join(shown_pairs, [config.USER, config.MOVIE], "left_semi")
     seen = join_spread(
         shown.select("request_id", "requested_at", "rank", pair),
         first.select(pair, "_first"),

@@ -57,6 +57,22 @@ def test_uptake_equals_brute_force(spark):
     assert {rank: counts[:4] for rank, counts in found.items()} == {rank: tuple(counts) for rank, counts in wanted.items()}
 
 
+def test_uptake_of_rows_without_ids(spark):
+    """A list row without a movie or user is shown but never rated; repeated requests count each time."""
+    shown = [(1, _at(10.0), 7, 1, None), (2, _at(10.0), None, 1, 10), (3, _at(10.0), 7, 1, 10), (3, _at(10.0), 7, 1, 10)]
+    ratings = [(7, 10, 4.0, 50), (7, 10, 4.0, 50), (8, 10, 5.0, 50), (7, 11, 5.0, 50)]
+    assert _uptake(spark, shown, ratings) == {1: (4, 0, 2, 2, 0.5)}
+    assert _uptake(spark, shown[:2], ratings) == {1: (2, 0, 0, 0, 0.0)}
+
+
+def test_uptake_joins_only_ratings_of_shown_movies(spark):
+    """Most ratings are of movies that were never shown; they are dropped before the join deals out its rows."""
+    shown, ratings = spark.createDataFrame([], SHOWN), spark.createDataFrame([], RATINGS)
+    plan = recommendation_uptake(shown, ratings)._jdf.queryExecution().optimizedPlan().toString()
+    dealt = plan[plan.index("Generate explode"):]
+    assert "Join LeftSemi" in dealt and dealt.index("Join LeftSemi") < dealt.index("min(struct(ts")
+
+
 def test_reasons_of_hand_made_recommendations(spark):
     vectors = {1: [1.0, 0.0], 2: [3.0, 0.1], 3: [3.0, 0.1], 4: [-1.0, 0.0], 5: [0.0, 0.0]}
     factors = spark.createDataFrame(list(vectors.items()), "id long, features array<float>")
