Personal data: search a text only where a pattern can match, and once for each document

Symptom: op2_personal_data took 715 CPU seconds for each GB of documents.
Evidence: Nearly all of it went into regular expressions. The two for e-mail addresses were tried on every text, though few hold an at sign, and number patterns looked behind every character. The fit searched a document again for each number it proposed, so texts full of numbers took minutes.
Fix: Texts without an at or plus sign are passed over, digits are tried before the look behind, and runs too short for a card number no longer match. The fit finds the confirmed spans once for each document.
Effect: at 0.6 GB of input CPU 1073 -> 545 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 40 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6863 -> 2797 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 13.49 -> 13.49 GB, longest task 94 -> 42 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 561 -> 366 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,7 +10,9 @@ of the fit decides which proposals to accept.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
@@ -18,17 +20,19 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Possessive quantifiers and the guards before a run keep matching linear on long runs.
+# Possessive quantifiers and the guards before a run keep matching linear on long runs. A digit is tried
+# before the guard, because most characters of a text are none and a look behind costs more.
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"[0-9](?:[\x20-]?[0-9])++"
+IP = r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
+CARD = r"[0-9](?:[\x20-]?[0-9]){15,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 OCTETS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})){3}$"
 KINDS = ("email", "ip", "card", "phone")
 
 # Proposals: numbers in groups, and addresses with a written-out or spaced at sign.
-LOOSE_NUMBER = r"(?<![0-9])\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,18}(?![0-9])"
+LOOSE_NUMBER = r"(?=[0-9(])(?<![0-9])\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,18}(?![0-9])"
 LOOSE_EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+AT_SIGNS = ("@", "(at)", "[at]")
 CONTEXT_CHARS = 12
 
 TREES, DEPTH = 8, 3
@@ -72,8 +76,12 @@ def passes_luhn(digits: Column) -> Column:
     return total % 10 == 0
 
 
-def find_spans(text: Column, pattern: str, kind: str) -> Column:
-    """``array<struct<kind, start, end, match>>`` of all matches, in code points, end exclusive."""
+def find_spans(text: Column, pattern: str, kind: str, signs: Sequence[str] = ()) -> Column:
+    """``array<struct<kind, start, end, match>>`` of all matches, in code points, end exclusive.
+
+    If every match holds one of some ``signs``, texts without them are passed over, which is much faster
+    than to try the pattern.
+    """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # What lies between the matches gives their places.
     pieces = F.arrays_zip(F.slice(F.split(text, pattern), F.lit(1), F.size(matches)).alias("gap"), matches.alias("match"))
@@ -86,7 +94,10 @@ def find_spans(text: Column, pattern: str, kind: str) -> Column:
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda state: state["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(empty)
+    found = F.regexp_like(text, F.lit(pattern))
+    if signs:
+        found = reduce(or_, [F.contains(text, F.lit(sign)) for sign in signs]) & found
+    return F.when(found, spans).otherwise(empty)
 
 
 def strict_spans(text: Column) -> Column:
@@ -96,13 +107,13 @@ def strict_spans(text: Column) -> Column:
         return F.length(digits_of(span["match"]))
 
     return F.concat(
-        find_spans(text, EMAIL, "email"),
+        find_spans(text, EMAIL, "email", ["@"]),
         F.filter(find_spans(text, IP, "ip"), lambda s: F.regexp_like(s["match"], F.lit(OCTETS))),
         F.filter(
             find_spans(text, CARD, "card"),
             lambda s: F.when(count(s).between(16, 19), passes_luhn(digits_of(s["match"]))).otherwise(False),
         ),
-        F.filter(find_spans(text, PHONE, "phone"), lambda s: count(s).between(8, 15)),
+        F.filter(find_spans(text, PHONE, "phone", ["+"]), lambda s: count(s).between(8, 15)),
     )
 
 
@@ -135,7 +146,8 @@ def propose_spans(text: Column) -> Column:
             *[values[name].cast("double").alias(name) for name in FEATURES],
         )
 
-    return F.transform(F.concat(find_spans(text, LOOSE_EMAIL, "email"), find_spans(text, LOOSE_NUMBER, "number")), describe)
+    spans = F.concat(find_spans(text, LOOSE_EMAIL, "email", AT_SIGNS), find_spans(text, LOOSE_NUMBER, "number"))
+    return F.transform(spans, describe)
 
 
 def of_kind(spans: str, kind: str) -> Column:
@@ -192,14 +204,15 @@ def fit_span_model(docs: DataFrame, text: str = "text") -> SpanModel:
     are positive. Without both kinds of examples no proposal is ever accepted.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    texts = docs.select(value.alias("text"))
+    # As columns of their own, these are worked out once for each document and not for each of its proposals.
+    texts = docs.select(value.alias("text")).select(
+        strict_spans(F.col("text")).alias("strict"),
+        F.xxhash64("text").alias("hash"),
+        without_marks(F.col("text")).alias("unmarked"),
+    )
     span, same = F.col("span"), F.filter("strict", lambda s: s["kind"] == F.col("span.kind"))
     examples = (
-        texts.select(
-            strict_spans(F.col("text")).alias("strict"),
-            F.xxhash64("text").alias("hash"),
-            F.explode(propose_spans(without_marks(F.col("text")))).alias("span"),
-        )
+        texts.select("strict", "hash", F.explode(propose_spans(F.col("unmarked"))).alias("span"))
         .where(overlaps(span, same) | ~overlaps(span, F.col("strict")))
         .select("span.*", "hash", overlaps(span, same).cast("double").alias("label"))
         .withColumn("place", F.pmod(F.xxhash64("hash", "start"), F.lit(1_000_000)))

@@ -50,6 +50,30 @@ def test_strict_spans_and_redaction(spark):
     assert texts[4] == "é😀 [CARD], 4111-1111-1111-1112" and texts[5] == "[PHONE] [PHONE] +49 1"
 
 
+def test_strict_spans_of_random_marks_and_digits(spark):
+    """Runs that start, end or break anywhere give the spans of the plain patterns."""
+    random = np.random.default_rng(8)
+    texts = ["".join(random.choice(list("01234567...--  +@a("), 80)) for _ in range(300)]
+    texts += ["".join(random.choice(list("0123456789 "), 40)) for _ in range(300)]
+    for row in P.find_personal_data(_docs(spark, texts), P.SpanModel([], 2.0)).collect():
+        assert [(s.kind, s.start, s.end) for s in row.strict] == _expected(row.text), row.text
+
+
+def test_strict_spans_are_found_once_for_each_document_of_a_fit(spark, monkeypatch):
+    """A document full of numbers has many proposals; its text must not be searched again for each of them."""
+    docs, plans = _docs(spark, ["call +1 (443) 555-0193 now", None]), []
+    persist = type(docs).persist
+
+    def noted(examples, *args):
+        plans.append(examples._jdf.queryExecution().optimizedPlan().toString())
+        return persist(examples, *args)
+
+    monkeypatch.setattr(type(docs), "persist", noted)
+    P.fit_span_model(docs)
+    before, _, below = plans[0].partition("Generate explode")
+    assert P.OCTETS not in before and P.OCTETS in below
+
+
 def test_trees_accept_a_number_that_looks_like_confirmed_ones(spark):
     rows = [f"call +1 ({i:03d}) 555-{i * 7:04d} now" for i in range(300)] + [
         f'key="a{i}f{i * 9999991 % 10**9:0{9 + i % 9}d}bc"' for i in range(300)
